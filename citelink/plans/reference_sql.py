@@ -1,6 +1,6 @@
 """Reference SQL of the jobs, for checking them against an independent engine.
 
-Each file in sql/ whose first line is '-- with: a, b' is the SQL of the job of
+Each file in plans/sql/ and streaming/sql/ whose first line is '-- with: a, b' is the SQL of the job of
 the same name; it reads the input tables papers, citations, labeled_pairs and
 candidate_pairs, and uses the named common table expressions, which are the
 other files of the folder. The SQL is written for DuckDB, states what each job
@@ -11,12 +11,19 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIRS = [Path(__file__).with_name("sql"), Path(__file__).parent.parent / "streaming" / "sql"]
 _HEADER = "-- with:"
 
 
+def _file(name: str) -> Path:
+    for folder in SQL_DIRS:
+        if (folder / f"{name}.sql").exists():
+            return folder / f"{name}.sql"
+    raise KeyError(name)
+
+
 def _text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return _file(name).read_text()
 
 
 def _strip_comments(text: str) -> str:
@@ -25,7 +32,7 @@ def _strip_comments(text: str) -> str:
 
 def job_names() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.read_text().startswith(_HEADER))
+    return sorted(p.stem for folder in SQL_DIRS for p in folder.glob("*.sql") if p.read_text().startswith(_HEADER))
 
 
 def reference_sql(name: str) -> str:
