@@ -94,11 +94,19 @@ class VersionedTable:
     def read(self, version: int, part: str = "data") -> DataFrame:
         return self.spark.read.parquet(self.path(version, part))
 
+    def write_part(self, version: int, part: str, df: DataFrame) -> DataFrame:
+        """Write one part of a version that is not finished yet, and read it back."""
+        df.write.mode("overwrite").parquet(self.path(version, part))
+        return self.read(version, part)
+
+    def mark_committed(self, version: int) -> None:
+        write_marker(self.spark, f"{self.folder}/log/{version:010d}", version=version)
+
     def commit(self, version: int, parts: dict) -> None:
         """Write every named part of one version, then log the version as finished."""
         for part, df in parts.items():
             df.write.mode("overwrite").parquet(self.path(version, part))
-        write_marker(self.spark, f"{self.folder}/log/{version:010d}", version=version)
+        self.mark_committed(version)
 
 
 def empty_like(spark: SparkSession, schema) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citelink import schemas
+from citelink.functions.time import utc_month_start
 from citelink.operators.citations import distinct_citations, merge_edge_rows
 from citelink.plans.store import VersionedTable, fingerprint, table_folder
 
@@ -50,12 +51,6 @@ MONTHLY = T.StructType([
 EDGE_KEY = ["citing_id", "cited_id"]
 
 
-def utc_month_start(ts, session_tz: str):
-    """First instant (00:00 UTC on day 1) of the UTC calendar month of ts."""
-    wall = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.make_timestamp(F.year(wall), F.month(wall), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-
-
 def merge_in_degrees(previous: DataFrame, batch_edges: DataFrame, known_edges: DataFrame) -> DataFrame:
     """Add a batch to the per-paper totals: new distinct citers and the latest recording."""
     flagged = batch_edges.join(known_edges.select(*EDGE_KEY, F.lit(True).alias("seen")), EDGE_KEY, "left")
