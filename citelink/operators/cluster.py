@@ -67,13 +67,13 @@ def label_centroids(points: DataFrame, width: int = len(FEATURE_COLUMNS)) -> dic
     return {float(r["label"]): [float(r[f"m{i}"]) for i in range(width)] for r in means}
 
 
-def class_centroid_cost(points: DataFrame) -> DataFrame:
+def class_centroid_cost(points: DataFrame, width: int = len(FEATURE_COLUMNS)) -> DataFrame:
     """Squared error of every point against the nearer of the two label means.
 
     (cost, near_positive, points): near_positive counts points strictly nearer
     the mean of label 1 than that of label 0.
     """
-    centroids = label_centroids(points)
+    centroids = label_centroids(points, width)
     d_pos = squared_distance(F.col("features"), centroids[1.0]) if 1.0 in centroids else None
     d_neg = squared_distance(F.col("features"), centroids[0.0]) if 0.0 in centroids else None
     if d_pos is not None and d_neg is not None:

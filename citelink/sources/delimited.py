@@ -38,7 +38,8 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 
 def _split(df: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
     good = df.filter(F.col(CORRUPT).isNull()).select(*columns)
-    bad = df.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
+    # The quarantine keeps the raw line next to whatever parsed from it.
+    bad = df.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *columns)
     return good, bad
 
 
