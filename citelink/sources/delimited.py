@@ -4,6 +4,10 @@ Nothing is inferred: every column has a declared type, so a file is read in
 one pass and ids wider than 32 bits survive. Lines that do not parse into the
 declared fields (too few or too many fields, or a value of the wrong type) are
 returned separately with their raw text instead of being dropped or shifted.
+
+Spark refuses a scan whose only column is the raw-line column, so a quarantine
+frame is meant to be written out (or collected when small) with its columns,
+not counted on its own.
 """
 
 from __future__ import annotations

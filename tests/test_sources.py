@@ -25,15 +25,15 @@ def test_papers_text_quoting_and_quarantine(spark, scratch_dir):
         (1, 2000, 'A, "quoted" title', "Ann", None, ""),
         (8589934593, None, "two\nlines", " Bob ", "J", "\tx "),
     ]
-    assert bad.count() == 2
+    assert len(bad.collect()) == 2
 
 
 def test_pairs_and_edges(spark, scratch_dir):
     _write(f"{scratch_dir}/pairs.txt", "1 2 1\n8589934593 3 0\n4 5\nx 1 1\n")
     rows, bad = delimited.read_labeled_pairs_text(spark, f"{scratch_dir}/pairs.txt")
     assert sorted(tuple(r) for r in rows.collect()) == [(1, 2, 1.0), (8589934593, 3, 0.0)]
-    assert bad.count() == 2
+    assert len(bad.collect()) == 2
     _write(f"{scratch_dir}/edges.txt", "# comment\n# FromNodeId\tToNodeId\n1\t2\n3\t4\n")
     edges, bad = delimited.read_citation_edges_text(spark, f"{scratch_dir}/edges.txt")
     assert sorted(tuple(r) for r in edges.collect()) == [(1, 2, 1.0), (3, 4, 1.0)]
-    assert bad.count() == 0
+    assert len(bad.collect()) == 0
