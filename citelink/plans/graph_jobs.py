@@ -78,24 +78,18 @@ def distinct_citations(spark: SparkSession, folder: str) -> DataFrame:
 def merge_feed_batch(spark: SparkSession, rows: DataFrame, batch_key: str, table_key: str = "feed") -> DataFrame:
     """Upsert feed rows into the edge table once per batch_key; returns the current table."""
     table = VersionedTable(spark, "distinct_citations", table_key)
-    done = {r["batch"] for r in _batch_log(spark, table)}
-    latest = table.latest()
-    if batch_key not in done:
+    log = table.log()
+    versions = sorted(int(r["version"]) for r in log)
+    latest = versions[-1] if versions else None
+    if batch_key not in {r["note"] for r in log}:
         batch = cite.distinct_citations(rows)
         merged = batch if latest is None else cite.merge_edge_rows(table.read(latest), batch)
         version = 0 if latest is None else latest + 1
-        table.commit(version, {"data": merged, "batch": spark.createDataFrame([(batch_key,)], "batch string")})
+        table.commit(version, {"data": merged}, note=batch_key)
         latest = version
     return table.read(latest)
 
 
-def _batch_log(spark: SparkSession, table: VersionedTable):
-    versions = table.committed_versions()
-    if not versions:
-        return []
-    return spark.read.parquet(*[table.path(v, "batch") for v in versions]).collect()
-
-
 def reciprocal_citations(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of different papers that cite each other in the feed."""
     return cite.reciprocal_citations(Tables.load(spark, folder).citations)

@@ -40,6 +40,10 @@ _FITTERS = {
 }
 
 
+# Fitted models loaded in this process, by saved path; models are immutable.
+_LOADED: dict = {}
+
+
 class ModelBench:
     """Training and test sets of one dataset, and the models fitted on them."""
 
@@ -63,7 +67,9 @@ class ModelBench:
         t = self.ws.tables
         key = input_fingerprint(t.papers, t.labeled_pairs, params={"model": name, "seed": SEED})
         folder = table_folder(self.spark, "models", key)
-        if is_committed(self.spark, folder):
+        if folder in _LOADED:
+            fitted = _LOADED[folder]
+        elif is_committed(self.spark, folder):
             fitted = _LOADERS[name].load(f"{folder}/model")
         else:
             train = classify.ml_frame(self.train_vectors).persist()
@@ -73,6 +79,7 @@ class ModelBench:
                 train.unpersist()
             fitted.write().overwrite().save(f"{folder}/model")
             write_marker(self.spark, f"{folder}/commit", key=key)
+        _LOADED[folder] = fitted
         self._models[name] = fitted
         return fitted
 

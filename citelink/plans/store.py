@@ -60,10 +60,15 @@ def write_marker(spark: SparkSession, path: str, **fields) -> None:
     ).write.mode("overwrite").json(path)
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, key: str, partitions: int | None = None) -> DataFrame:
-    """Write df once for (name, key) and return the written table."""
+def write_table(spark: SparkSession, df, name: str, key: str, partitions: int | None = None) -> DataFrame:
+    """Write a table once for (name, key) and return the written table.
+
+    df is a DataFrame or a function returning one; a function is only called
+    when the table still has to be written, which skips analysing its plan.
+    """
     folder = table_folder(spark, name, key)
     if not is_committed(spark, folder):
+        df = df() if callable(df) else df
         out = df if partitions is None else df.repartition(partitions)
         out.write.mode("overwrite").parquet(f"{folder}/data")
         write_marker(spark, f"{folder}/commit", key=key)
@@ -77,12 +82,15 @@ class VersionedTable:
         self.spark = spark
         self.folder = table_folder(spark, name, key)
 
-    def committed_versions(self) -> list[int]:
+    def log(self) -> list:
+        """Rows of the commit log (version and any notes), one per finished version."""
         log = f"{self.folder}/log"
         if not _exists(self.spark, log):
             return []
-        rows = self.spark.read.schema("version string").option("recursiveFileLookup", "true").json(log)
-        return sorted({int(r["version"]) for r in rows.select("version").distinct().collect()})
+        return self.spark.read.schema("version string, note string").option("recursiveFileLookup", "true").json(log).collect()
+
+    def committed_versions(self) -> list[int]:
+        return sorted({int(r["version"]) for r in self.log()})
 
     def latest(self, before: int | None = None) -> int | None:
         versions = [v for v in self.committed_versions() if before is None or v < before]
@@ -99,14 +107,14 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.path(version, part))
         return self.read(version, part)
 
-    def mark_committed(self, version: int) -> None:
-        write_marker(self.spark, f"{self.folder}/log/{version:010d}", version=version)
+    def mark_committed(self, version: int, note: str = "") -> None:
+        write_marker(self.spark, f"{self.folder}/log/{version:010d}", version=version, note=note)
 
-    def commit(self, version: int, parts: dict) -> None:
+    def commit(self, version: int, parts: dict, note: str = "") -> None:
         """Write every named part of one version, then log the version as finished."""
         for part, df in parts.items():
             df.write.mode("overwrite").parquet(self.path(version, part))
-        self.mark_committed(version)
+        self.mark_committed(version, note)
 
 
 def empty_like(spark: SparkSession, schema) -> DataFrame:

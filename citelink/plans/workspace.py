@@ -33,7 +33,7 @@ class Workspace:
     def current_papers(self) -> DataFrame:
         """The latest version of every paper, all seven columns."""
         t = self.tables
-        return write_table(self.spark, papers.latest_versions(t.papers), "current_papers", self._key(t.papers))
+        return write_table(self.spark, lambda: papers.latest_versions(t.papers), "current_papers", self._key(t.papers))
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -45,7 +45,7 @@ class Workspace:
         t = self.tables
         return write_table(
             self.spark,
-            text.text_weights(self.nodes, self.num_features),
+            lambda: text.text_weights(self.nodes, self.num_features),
             "tfidf_weights",
             self._key(t.papers, num_features=self.num_features),
         )
@@ -71,7 +71,7 @@ class Workspace:
         t = self.tables
         return write_table(
             self.spark,
-            pf.pair_features(self.training_rows, self.context),
+            lambda: pf.pair_features(self.training_rows, self.context),
             "training_features",
             self._key(t.papers, t.labeled_pairs, num_features=self.num_features),
         )
@@ -81,7 +81,7 @@ class Workspace:
         t = self.tables
         return write_table(
             self.spark,
-            pf.pair_features(self.candidate_rows, self.context),
+            lambda: pf.pair_features(self.candidate_rows, self.context),
             "candidate_features",
             self._key(t.papers, t.labeled_pairs, t.candidate_pairs, t.citations, num_features=self.num_features),
         )
@@ -90,7 +90,7 @@ class Workspace:
         """Write and return a feature table of a pair set under extra options."""
         return write_table(
             self.spark,
-            pf.pair_features(pair_rows, ctx or self.context, **options),
+            lambda: pf.pair_features(pair_rows, ctx or self.context, **options),
             name,
             self._key(*frames, num_features=self.num_features, **options),
         )
