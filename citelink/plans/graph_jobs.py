@@ -6,13 +6,15 @@ Parquet, and returns a DataFrame.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from citelink.operators import citations as cite
 from citelink.operators import graph, pairs, papers
-from citelink.plans.store import VersionedTable, input_fingerprint
+from citelink.plans.store import VersionedTable, fingerprint
 from citelink.plans.workspace import Workspace
-from citelink.sources.tables import Tables
+from citelink.sources.tables import Tables, read_citations
 
 
 def _training_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,24 +70,26 @@ def truth_edges(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_citations(spark: SparkSession, folder: str) -> DataFrame:
     """The citation feed merged into one row per directed edge.
 
-    The feed's files are one batch merged into a versioned edge table; merging
-    a batch that is already committed leaves the table unchanged.
+    The edge table of a feed is upserted with the feed files not merged
+    before; merging files that are already in the table leaves it unchanged.
     """
-    feed = Tables.load(spark, folder).citations
-    return merge_feed_batch(spark, feed, batch_key=input_fingerprint(feed))
+    return merge_feed_files(spark, f"{folder.rstrip('/')}/citations.parquet")
 
 
-def merge_feed_batch(spark: SparkSession, rows: DataFrame, batch_key: str, table_key: str = "feed") -> DataFrame:
-    """Upsert feed rows into the edge table once per batch_key; returns the current table."""
-    table = VersionedTable(spark, "distinct_citations", table_key)
+def merge_feed_files(spark: SparkSession, feed_path: str) -> DataFrame:
+    """Upsert the not yet merged files of the feed at feed_path into its edge table."""
+    table = VersionedTable(spark, "distinct_citations", fingerprint("feed", feed_path))
     log = table.log()
+    merged = {f for r in log for f in json.loads(r["note"] or "[]")}
     versions = sorted(int(r["version"]) for r in log)
     latest = versions[-1] if versions else None
-    if batch_key not in {r["note"] for r in log}:
-        batch = cite.distinct_citations(rows)
-        merged = batch if latest is None else cite.merge_edge_rows(table.read(latest), batch)
+    files = sorted(read_citations(spark, feed_path).inputFiles())
+    new_files = [f for f in files if f not in merged]
+    if new_files:
+        batch = cite.distinct_citations(read_citations(spark, new_files))
+        merged_table = batch if latest is None else cite.merge_edge_rows(table.read(latest), batch)
         version = 0 if latest is None else latest + 1
-        table.commit(version, {"data": merged}, note=batch_key)
+        table.commit(version, {"data": merged_table}, note=json.dumps(new_files))
         latest = version
     return table.read(latest)
 

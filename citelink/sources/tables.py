@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from citelink import schemas
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def _read(spark: SparkSession, path, schema) -> DataFrame:
+    """Read one path, or a list of paths, with a declared schema."""
+    paths = [path] if isinstance(path, str) else list(path)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_papers(spark: SparkSession, path: str) -> DataFrame:
@@ -18,7 +20,7 @@ def read_papers(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.PAPERS)
 
 
-def read_citations(spark: SparkSession, path: str) -> DataFrame:
+def read_citations(spark: SparkSession, path) -> DataFrame:
     """The citation feed: citing_id cites cited_id, recorded at recorded_at."""
     return _read(spark, path, schemas.CITATIONS)
 
