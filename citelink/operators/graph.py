@@ -77,14 +77,16 @@ def neighbor_lists(edges: DataFrame, distinct: bool = False) -> DataFrame:
     return grouped.select("id", neighbors.alias("neighbors"))
 
 
-def vertex_profile(edges: DataFrame, keep_uncited: bool = False, degree_type: str = "int") -> DataFrame:
+def vertex_profile(
+    edges: DataFrame, keep_uncited: bool = False, degree_type: str = "int", adj: DataFrame | None = None
+) -> DataFrame:
     """In-degree and ascending neighbour bag per vertex, in one aggregation.
 
     By default only vertices cited at least once have a profile, so a vertex
     that cites but is never cited loses its list. keep_uncited=True keeps it
-    with in_degree 0.
+    with in_degree 0. adj is an optional precomputed adjacency table of edges.
     """
-    grouped = adjacency(edges).groupBy("id").agg(
+    grouped = (adjacency(edges) if adj is None else adj).groupBy("id").agg(
         F.sum("in_mult").alias("in_degree"),
         F.collect_list(F.struct("nbr", "mult")).alias("entries"),
     )

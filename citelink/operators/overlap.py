@@ -23,7 +23,11 @@ def profiled_adjacency(edges: DataFrame, keep_uncited: bool = False, distinct: b
     distinct=True every multiplicity is 1 (set semantics).
     """
     adj = graph.adjacency(edges)
-    stats = graph.vertex_stats(adj)
+    return restrict_profile(adj, graph.vertex_stats(adj), keep_uncited=keep_uncited, distinct=distinct)
+
+
+def restrict_profile(adj: DataFrame, stats: DataFrame, keep_uncited: bool = False, distinct: bool = False):
+    """Profile rows out of a full adjacency table and its vertex stats."""
     if not keep_uncited:
         stats = stats.filter(F.col("in_degree") > 0)
         adj = adj.join(stats.select("id"), "id", "left_semi")
@@ -77,7 +81,22 @@ def neighbor_overlap(pairs: DataFrame, adj: DataFrame, stats: DataFrame) -> Data
     )
 
 
-def pair_overlap(pairs: DataFrame, edges: DataFrame, keep_uncited: bool = False, distinct: bool = False) -> DataFrame:
-    """Overlap features of each distinct pair against the graph of edges."""
-    adj, stats = profiled_adjacency(edges, keep_uncited=keep_uncited, distinct=distinct)
-    return neighbor_overlap(pairs, adj, stats)
+def pair_overlap(
+    pairs: DataFrame,
+    edges: DataFrame,
+    keep_uncited: bool = False,
+    distinct: bool = False,
+    adjacency: DataFrame | None = None,
+    stats: DataFrame | None = None,
+) -> DataFrame:
+    """Overlap features of each distinct pair against the graph of edges.
+
+    adjacency and stats, when given, are precomputed graph.adjacency and
+    graph.vertex_stats tables of the same edges (for example written once).
+    """
+    if adjacency is None:
+        adj, prof = profiled_adjacency(edges, keep_uncited=keep_uncited, distinct=distinct)
+    else:
+        stats = graph.vertex_stats(adjacency) if stats is None else stats
+        adj, prof = restrict_profile(adjacency, stats, keep_uncited=keep_uncited, distinct=distinct)
+    return neighbor_overlap(pairs, adj, prof)

@@ -9,7 +9,8 @@ never reach the expensive steps.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,19 +28,30 @@ class FeatureContext:
     nodes: one row per paper (paper_id, year, authors, journal, abstract).
     weights: TF-IDF rows (paper_id, bucket, weight) over the whole node table.
     edges: the graph (s_id, t_id) for degrees and neighbour overlap.
+    adjacency, stats: optional precomputed graph.adjacency / graph.vertex_stats
+      of edges, so several feature tables share one copy.
+    stage: optional function (name, build) -> DataFrame that writes an
+      intermediate table used by several branches of the plan and returns it
+      read back; without it the intermediate stays part of the plan.
     """
 
     nodes: DataFrame
     weights: DataFrame
     edges: DataFrame
+    adjacency: DataFrame | None = None
+    stats: DataFrame | None = None
+    stage: Callable[[str, Callable[[], DataFrame]], DataFrame] | None = None
 
     @classmethod
     def build(cls, papers_df: DataFrame, edges: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> "FeatureContext":
         nodes = papers.node_table(papers_df)
         return cls(nodes=nodes, weights=text.text_weights(nodes, num_features), edges=edges)
 
-    def with_edges(self, edges: DataFrame) -> "FeatureContext":
-        return FeatureContext(nodes=self.nodes, weights=self.weights, edges=edges)
+    def with_edges(self, edges: DataFrame, adjacency: DataFrame | None = None, stats: DataFrame | None = None) -> "FeatureContext":
+        return replace(self, edges=edges, adjacency=adjacency, stats=stats)
+
+    def staged(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return build() if self.stage is None else self.stage(name, build)
 
 
 def usable_pairs(pair_rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -55,12 +67,19 @@ def distinct_pair_features(
     keep_uncited: bool = False,
     distinct_neighbors: bool = False,
     normalize_text: bool = False,
+    name: str = "pairs",
 ) -> DataFrame:
-    """Feature columns for each distinct usable (s_id, t_id), with endpoint attributes."""
-    usable = metadata_features(usable_pairs(pair_rows, ctx.nodes))
+    """Feature columns for each distinct usable (s_id, t_id), with endpoint attributes.
+
+    The usable pairs feed three branches (text, graph, attributes), so they are
+    staged once instead of being recomputed by each.
+    """
+    usable = ctx.staged(f"{name}_usable_pairs", lambda: metadata_features(usable_pairs(pair_rows, ctx.nodes)))
     keys = usable.select("s_id", "t_id")
     sims = text.pair_text_similarity(keys, ctx.weights, normalize=normalize_text)
-    graph_feats = overlap.pair_overlap(keys, ctx.edges, keep_uncited=keep_uncited, distinct=distinct_neighbors)
+    graph_feats = overlap.pair_overlap(
+        keys, ctx.edges, keep_uncited=keep_uncited, distinct=distinct_neighbors, adjacency=ctx.adjacency, stats=ctx.stats
+    )
     return (
         usable.join(sims, ["s_id", "t_id"], "left")
         .join(graph_feats, ["s_id", "t_id"], "left")
@@ -75,10 +94,10 @@ def pair_features(pair_rows: DataFrame, ctx: FeatureContext, **options) -> DataF
     return rows.join(per_pair, ["s_id", "t_id"]).select(*FEATURE_TABLE_COLUMNS)
 
 
-def typed_pair_records(pair_rows: DataFrame, ctx: FeatureContext) -> DataFrame:
+def typed_pair_records(pair_rows: DataFrame, ctx: FeatureContext, name: str = "pairs") -> DataFrame:
     """The 21-field pair record: features plus endpoint attributes and profile lists."""
-    per_pair = distinct_pair_features(pair_rows, ctx)
-    profile = graph.vertex_profile(ctx.edges)
+    per_pair = distinct_pair_features(pair_rows, ctx, name=name)
+    profile = graph.vertex_profile(ctx.edges, adj=ctx.adjacency)
     per_pair = per_pair.join(
         profile.select(F.col("id").alias("s_id"), F.col("neighbors").alias("s_neighbors")), "s_id", "left"
     ).join(profile.select(F.col("id").alias("t_id"), F.col("neighbors").alias("t_neighbors")), "t_id", "left")

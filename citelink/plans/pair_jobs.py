@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from citelink.operators import features as feat
 from citelink.operators import graph, overlap, pairs, text
-from citelink.plans import features as pf
 from citelink.plans.workspace import Workspace
 from citelink.sources.tables import Tables
 
@@ -95,9 +94,9 @@ def temporal_training_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_graph_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Each endpoint's in-degree (0 without profile) and neighbour bag (null without profile)."""
-    t = Tables.load(spark, folder)
-    rows = pairs.double_labels(t.labeled_pairs)
-    profile = graph.vertex_profile(graph.positive_edges(t.labeled_pairs))
+    ws = Workspace(spark, folder)
+    rows = pairs.double_labels(ws.tables.labeled_pairs)
+    profile = graph.vertex_profile(ws.training_edges, adj=ws.training_adjacency)
     s_prof = profile.select(F.col("id").alias("s_id"), F.col("in_degree").alias("s_in_degree"), F.col("neighbors").alias("s_neighbors"))
     t_prof = profile.select(F.col("id").alias("t_id"), F.col("in_degree").alias("t_in_degree"), F.col("neighbors").alias("t_neighbors"))
     joined = rows.join(s_prof, "s_id", "left").join(t_prof, "t_id", "left")
@@ -126,9 +125,11 @@ def pair_in_degree_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _overlap_job(spark: SparkSession, folder: str, columns, **options) -> DataFrame:
-    t = Tables.load(spark, folder)
-    rows = pairs.double_labels(t.labeled_pairs)
-    per_pair = overlap.pair_overlap(rows, graph.positive_edges(t.labeled_pairs), **options)
+    ws = Workspace(spark, folder)
+    rows = pairs.double_labels(ws.tables.labeled_pairs)
+    per_pair = overlap.pair_overlap(
+        rows, ws.training_edges, adjacency=ws.training_adjacency, stats=ws.training_stats, **options
+    )
     return _join_back(rows, per_pair, columns)
 
 
@@ -153,12 +154,12 @@ def pair_overlap_keep_uncited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_neighbor_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Shared training-graph neighbours of each usable labelled candidate pair."""
-    ws = Workspace(spark, folder)
-    rows = ws.candidate_rows
-    usable = pf.usable_pairs(rows, ws.nodes).select(*KEYS)
-    per_pair = overlap.pair_overlap(usable, ws.training_edges)
-    return _join_back(rows, per_pair, ["common_neighbors", "jaccard"])
+    """Shared training-graph neighbours of each usable labelled candidate pair.
+
+    These are two columns of the candidate feature table, which is written once.
+    """
+    features = Workspace(spark, folder).candidate_features
+    return features.select("s_id", "t_id", "label", "common_neighbors", "jaccard")
 
 
 def unknown_endpoint_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,9 +54,35 @@ class Workspace:
     def training_edges(self) -> DataFrame:
         return graph.positive_edges(self.tables.labeled_pairs)
 
+    @cached_property
+    def training_adjacency(self) -> DataFrame:
+        """(id, nbr, mult, in_mult) of the training graph, written once."""
+        t = self.tables
+        return write_table(self.spark, lambda: graph.adjacency(self.training_edges), "training_adjacency", self._key(t.labeled_pairs))
+
+    @cached_property
+    def training_stats(self) -> DataFrame:
+        """(id, in_degree, n_distinct, n_bag) per training-graph vertex, written once."""
+        t = self.tables
+        return write_table(
+            self.spark, lambda: graph.vertex_stats(self.training_adjacency), "training_vertex_stats", self._key(t.labeled_pairs)
+        )
+
+    def _stage(self, name: str, build) -> DataFrame:
+        t = self.tables
+        key = self._key(t.papers, t.labeled_pairs, t.candidate_pairs, t.citations, stage=name)
+        return write_table(self.spark, build, "stage", key)
+
     @cached_property
     def context(self) -> pf.FeatureContext:
-        return pf.FeatureContext(nodes=self.nodes, weights=self.weights, edges=self.training_edges)
+        return pf.FeatureContext(
+            nodes=self.nodes,
+            weights=self.weights,
+            edges=self.training_edges,
+            adjacency=self.training_adjacency,
+            stats=self.training_stats,
+            stage=self._stage,
+        )
 
     @cached_property
     def training_rows(self) -> DataFrame:
@@ -71,7 +97,7 @@ class Workspace:
         t = self.tables
         return write_table(
             self.spark,
-            lambda: pf.pair_features(self.training_rows, self.context),
+            lambda: pf.pair_features(self.training_rows, self.context, name="training"),
             "training_features",
             self._key(t.papers, t.labeled_pairs, num_features=self.num_features),
         )
@@ -81,16 +107,18 @@ class Workspace:
         t = self.tables
         return write_table(
             self.spark,
-            lambda: pf.pair_features(self.candidate_rows, self.context),
+            lambda: pf.pair_features(self.candidate_rows, self.context, name="candidate"),
             "candidate_features",
             self._key(t.papers, t.labeled_pairs, t.candidate_pairs, t.citations, num_features=self.num_features),
         )
 
-    def feature_table(self, pair_rows: DataFrame, name: str, *frames: DataFrame, ctx=None, **options) -> DataFrame:
-        """Write and return a feature table of a pair set under extra options."""
+    def feature_table(
+        self, pair_rows: DataFrame, name: str, *frames: DataFrame, pair_set: str, ctx=None, **options
+    ) -> DataFrame:
+        """Write and return a feature table of a named pair set under extra options."""
         return write_table(
             self.spark,
-            lambda: pf.pair_features(pair_rows, ctx or self.context, **options),
+            lambda: pf.pair_features(pair_rows, ctx or self.context, name=pair_set, **options),
             name,
             self._key(*frames, num_features=self.num_features, **options),
         )
