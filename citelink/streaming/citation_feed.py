@@ -165,13 +165,26 @@ def run_feed_stream(
     return state
 
 
+def feed_source(spark: SparkSession, folder: str, name: str = "citations.parquet") -> tuple[str, str | None]:
+    """(folder to watch, file name filter) for the feed table named name in folder.
+
+    A table written by Spark is a folder of part files and is watched as it
+    is; a single Parquet file is watched through its parent folder, filtered
+    by its name.
+    """
+    path = f"{folder.rstrip('/')}/{name}"
+    files = spark.read.schema(schemas.CITATIONS).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
+    return (folder, name) if single else (path, None)
+
+
 def citation_stream_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct citers and last recording time per cited paper, maintained from the feed stream."""
-    state = run_feed_stream(spark, folder, file_glob="citations.parquet")
-    return state.part("in_degrees", IN_DEGREES)
+    source, glob = feed_source(spark, folder)
+    return run_feed_stream(spark, source, file_glob=glob).part("in_degrees", IN_DEGREES)
 
 
 def citation_stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """New distinct edges per UTC calendar month of first recording, from the feed stream."""
-    state = run_feed_stream(spark, folder, file_glob="citations.parquet")
-    return state.part("monthly", MONTHLY)
+    source, glob = feed_source(spark, folder)
+    return run_feed_stream(spark, source, file_glob=glob).part("monthly", MONTHLY)
