@@ -1,11 +1,14 @@
 """Abstract text as sparse TF-IDF rows, and text similarity of paper pairs.
 
 A paper's vector is kept as rows (paper_id, bucket, weight), never as a dense
-array. Pair similarity expands each distinct pair by the buckets of its source
-paper and looks each one up on the target by the key (paper_id, bucket); the
-work per pair is bounded by the length of one abstract, not by how many pairs
-share a paper. The IDF table has at most num_features rows, which is the only
-reason it may be broadcast.
+array, and packed into one map<bucket, weight> per paper for pair joins. Each
+distinct pair joins the two maps by paper id and multiplies matching buckets;
+the work per pair is bounded by the length of two abstracts, and a paper named
+by many pairs is one row on the map side, so adaptive execution can split its
+hot partition cheaply. The same product can be formed as a join on
+(paper_id, bucket) rows (pair_dot_products); the map form moves half the data.
+The IDF table has at most num_features rows, which is the only reason it may
+be broadcast.
 """
 
 from __future__ import annotations
@@ -52,6 +55,24 @@ def text_weights(nodes: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) ->
     return tfidf_weights(tf, idf_table(tf, nodes))
 
 
+def text_vectors(weights: DataFrame) -> DataFrame:
+    """(paper_id, vector map<int, double>, norm): one packed sparse vector per paper.
+
+    A vector has at most num_features entries, so the per-paper group is
+    bounded by the hash width, not by the data.
+    """
+    return weights.groupBy("paper_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "weight"))).alias("vector"),
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
+    )
+
+
+def sparse_dot(a, b) -> F.Column:
+    """Dot product of two map<int, double> vectors; a missing bucket counts 0."""
+    products = F.map_zip_with(a, b, lambda k, x, y: F.coalesce(x, F.lit(0.0)) * F.coalesce(y, F.lit(0.0)))
+    return F.aggregate(F.map_values(products), F.lit(0.0), lambda acc, v: acc + v)
+
+
 def vector_norms(weights: DataFrame) -> DataFrame:
     """(paper_id, norm): Euclidean length of each paper's TF-IDF vector."""
     return weights.groupBy("paper_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
@@ -70,22 +91,24 @@ def pair_dot_products(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def pair_text_similarity(pairs: DataFrame, weights: DataFrame, normalize: bool = False) -> DataFrame:
+def pair_text_similarity(
+    pairs: DataFrame, weights: DataFrame, normalize: bool = False, vectors: DataFrame | None = None
+) -> DataFrame:
     """(s_id, t_id, text_similarity) for each distinct pair.
 
     The default is the plain dot product of the two TF-IDF vectors, which is
     unbounded. normalize=True divides by both vector lengths (cosine), giving
-    0 when either vector is all zero.
+    0 when either vector is all zero or missing. vectors is an optional
+    precomputed text_vectors(weights) table.
     """
+    vectors = text_vectors(weights) if vectors is None else vectors
     p = pairs.select("s_id", "t_id").distinct()
-    dots = pair_dot_products(p, weights)
-    out = p.join(dots, ["s_id", "t_id"], "left")
-    dot = F.coalesce(F.col("dot"), F.lit(0.0))
+    s_vec = vectors.select(F.col("paper_id").alias("s_id"), F.col("vector").alias("s_vec"), F.col("norm").alias("s_norm"))
+    t_vec = vectors.select(F.col("paper_id").alias("t_id"), F.col("vector").alias("t_vec"), F.col("norm").alias("t_norm"))
+    out = p.join(s_vec, "s_id", "left").join(t_vec, "t_id", "left")
+    dot = F.when(F.col("s_vec").isNull() | F.col("t_vec").isNull(), F.lit(0.0)).otherwise(sparse_dot(F.col("s_vec"), F.col("t_vec")))
     if not normalize:
         return out.select("s_id", "t_id", dot.alias("text_similarity"))
-    norms = vector_norms(weights)
-    out = out.join(norms.select(F.col("paper_id").alias("s_id"), F.col("norm").alias("s_norm")), "s_id", "left")
-    out = out.join(norms.select(F.col("paper_id").alias("t_id"), F.col("norm").alias("t_norm")), "t_id", "left")
     denom = F.col("s_norm") * F.col("t_norm")
     cosine = F.when(denom > 0, dot / denom).otherwise(F.lit(0.0))
     return out.select("s_id", "t_id", cosine.alias("text_similarity"))

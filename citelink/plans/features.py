@@ -30,6 +30,7 @@ class FeatureContext:
     edges: the graph (s_id, t_id) for degrees and neighbour overlap.
     adjacency, stats: optional precomputed graph.adjacency / graph.vertex_stats
       of edges, so several feature tables share one copy.
+    vectors: optional precomputed text.text_vectors(weights).
     stage: optional function (name, build) -> DataFrame that writes an
       intermediate table used by several branches of the plan and returns it
       read back; without it the intermediate stays part of the plan.
@@ -40,6 +41,7 @@ class FeatureContext:
     edges: DataFrame
     adjacency: DataFrame | None = None
     stats: DataFrame | None = None
+    vectors: DataFrame | None = None
     stage: Callable[[str, Callable[[], DataFrame]], DataFrame] | None = None
 
     @classmethod
@@ -76,7 +78,7 @@ def distinct_pair_features(
     """
     usable = ctx.staged(f"{name}_usable_pairs", lambda: metadata_features(usable_pairs(pair_rows, ctx.nodes)))
     keys = usable.select("s_id", "t_id")
-    sims = text.pair_text_similarity(keys, ctx.weights, normalize=normalize_text)
+    sims = text.pair_text_similarity(keys, ctx.weights, normalize=normalize_text, vectors=ctx.vectors)
     graph_feats = overlap.pair_overlap(
         keys, ctx.edges, keep_uncited=keep_uncited, distinct=distinct_neighbors, adjacency=ctx.adjacency, stats=ctx.stats
     )

@@ -50,6 +50,17 @@ class Workspace:
             self._key(t.papers, num_features=self.num_features),
         )
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """One packed TF-IDF vector and its length per paper, written once."""
+        t = self.tables
+        return write_table(
+            self.spark,
+            lambda: text.text_vectors(self.weights),
+            "text_vectors",
+            self._key(t.papers, num_features=self.num_features),
+        )
+
     @cached_property
     def training_edges(self) -> DataFrame:
         return graph.positive_edges(self.tables.labeled_pairs)
@@ -81,6 +92,7 @@ class Workspace:
             edges=self.training_edges,
             adjacency=self.training_adjacency,
             stats=self.training_stats,
+            vectors=self.vectors,
             stage=self._stage,
         )
 

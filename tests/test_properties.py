@@ -98,3 +98,17 @@ def test_features_do_not_depend_on_partitioning(spark):
     one = pf.pair_features(pf.training_rows(pairs.coalesce(1)), pf.FeatureContext.build(papers.coalesce(1), graph.positive_edges(pairs.coalesce(1))))
     many = pf.pair_features(pf.training_rows(pairs.repartition(7)), pf.FeatureContext.build(papers.repartition(5), graph.positive_edges(pairs.repartition(3))))
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_map_and_join_dot_products_agree(spark):
+    from tests import fixtures
+    from citelink.operators.papers import node_table
+
+    nodes = node_table(fixtures.papers_df(spark))
+    weights = text.text_weights(nodes)
+    ids = [r[0] for r in nodes.select("paper_id").collect()] + [99]
+    pairs = spark.createDataFrame([(a, b) for a in ids for b in ids], "s_id long, t_id long")
+    by_map = {(r["s_id"], r["t_id"]): r["text_similarity"] for r in text.pair_text_similarity(pairs, weights).collect()}
+    by_join = {(r["s_id"], r["t_id"]): r["dot"] for r in text.pair_dot_products(pairs, weights).collect()}
+    for key, value in by_map.items():
+        assert abs(value - by_join.get(key, 0.0)) < 1e-9
