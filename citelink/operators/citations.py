@@ -86,3 +86,57 @@ def top_cited_papers(citations: DataFrame, nodes: DataFrame, k: int = 100) -> Da
         "rank", F.row_number().over(Window.orderBy(F.col("citers").desc(), F.col("cited_id").asc())).cast("int")
     )
     return ranked.select("rank", "cited_id", "citers", "title")
+
+
+# Delay bands of a feed row behind the first recording of its edge, in order:
+# band name and exclusive upper bound of the delay in days. "first" holds the
+# rows recorded at the first recording time itself, "later" everything from a
+# year on, and "unknown" rows without a recording time.
+DELAY_BANDS = [
+    ("first", 0),
+    ("within_day", 1),
+    ("within_week", 7),
+    ("within_month", 30),
+    ("within_year", 365),
+    ("later", None),
+    ("unknown", None),
+]
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def feed_delay_report(citations: DataFrame) -> DataFrame:
+    """Feed rows by how long after the first recording of their edge they arrived.
+
+    Columns: band_order, delay_band, rows, edges (distinct edges with a row in
+    the band) and max_delay_days; every band is listed, empty ones with zero
+    counts. The first recording of each edge is one partially aggregated row,
+    joined back to the rows on the edge key, so an edge delivered very often is
+    split by adaptive skew handling instead of sorted whole in one window.
+    """
+    first = citations.groupBy("citing_id", "cited_id").agg(F.min("recorded_at").alias("first_recorded_at"))
+    timed = citations.join(first, ["citing_id", "cited_id"])
+    delay = F.unix_micros("recorded_at") - F.unix_micros("first_recorded_at")
+    band = F.when(delay.isNull(), F.lit(len(DELAY_BANDS) - 1)).when(delay == 0, F.lit(0))
+    for order, (_, days) in enumerate(DELAY_BANDS[1:-2], start=1):
+        band = band.when(delay < F.lit(days * _MICROS_PER_DAY), F.lit(order))
+    band = band.otherwise(F.lit(len(DELAY_BANDS) - 2))
+    counts = (
+        timed.select(band.alias("band_order"), "citing_id", "cited_id", (delay / _MICROS_PER_DAY).alias("delay_days"))
+        .groupBy("band_order")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("citing_id", "cited_id").alias("edges"),
+            F.max("delay_days").alias("max_delay_days"),
+        )
+    )
+    bands = citations.sparkSession.createDataFrame(
+        [(order, name) for order, (name, _) in enumerate(DELAY_BANDS)], "band_order int, delay_band string"
+    )
+    return bands.join(F.broadcast(counts), "band_order", "left").select(
+        "band_order",
+        "delay_band",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("edges", F.lit(0)).cast("long").alias("edges"),
+        F.col("max_delay_days").cast("double").alias("max_delay_days"),
+    )

@@ -67,22 +67,28 @@ def confusion_counts(predictions: DataFrame) -> DataFrame:
     )
 
 
-def weighted_f1(predictions: DataFrame) -> DataFrame:
-    """Class-weighted F1 over the true classes, with the row count: (f1, rows).
+def weighted_f1(predictions: DataFrame, by=()) -> DataFrame:
+    """Class-weighted F1 over the true classes, with the row count: (*by, f1, rows).
 
     For each class c among the labels, F1_c from precision and recall (0 when
-    undefined), weighted by the share of rows labelled c.
+    undefined), weighted by the share of rows labelled c. With group columns
+    in by, the score is computed per group; a null group value is a group of
+    its own. Only the (group, label, prediction) counts are shuffled.
     """
-    counts = predictions.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    per_label = counts.groupBy(F.col("label").alias("c")).agg(
+    by = list(by)
+    counts = predictions.groupBy(*by, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    per_label = counts.groupBy(*by, F.col("label").alias("c")).agg(
         F.sum("n").alias("labelled"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp")
     )
-    per_pred = counts.groupBy(F.col("prediction").alias("c")).agg(F.sum("n").alias("predicted"))
-    j = per_label.join(per_pred, "c", "left")
+    per_pred = counts.groupBy(*[F.col(b).alias(f"p_{b}") for b in by], F.col("prediction").alias("p_c")).agg(
+        F.sum("n").alias("predicted")
+    )
+    on = [F.col(k).eqNullSafe(F.col(f"p_{k}")) for k in by + ["c"]]
+    j = per_label.join(per_pred, on, "left")
     precision = F.when(F.coalesce(F.col("predicted"), F.lit(0)) > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
     recall = F.col("tp") / F.col("labelled")
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).otherwise(0.0)
-    return j.select((F.col("labelled") * f1).alias("weighted"), F.col("labelled")).agg(
+    return j.select(*by, (F.col("labelled") * f1).alias("weighted"), F.col("labelled")).groupBy(*by).agg(
         (F.sum("weighted") / F.sum("labelled")).alias("f1"), F.sum("labelled").cast("long").alias("rows")
     )
 

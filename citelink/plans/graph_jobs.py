@@ -99,6 +99,11 @@ def reciprocal_citations(spark: SparkSession, folder: str) -> DataFrame:
     return cite.reciprocal_citations(Tables.load(spark, folder).citations)
 
 
+def feed_late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows by delay band behind the first recording of their edge."""
+    return cite.feed_delay_report(Tables.load(spark, folder).citations)
+
+
 def citations_to_newer_papers(spark: SparkSession, folder: str) -> DataFrame:
     """Feed edges whose cited paper is not strictly older, or whose years are unknown."""
     ws = Workspace(spark, folder)

@@ -136,6 +136,25 @@ def model_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def candidate_scores_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-weighted F1 of each classifier per publication year of the citing paper.
+
+    Shows whether some years of citing papers are predicted worse than
+    others. Scores are joined to the node table on s_id, then only the
+    (year, label, prediction) counts are shuffled.
+    """
+    bench = ModelBench(spark, folder)
+    years = bench.ws.nodes.select(F.col("paper_id").alias("s_id"), F.col("year").alias("s_year"))
+    out = None
+    for name in classify.MODEL_NAMES:
+        scored = bench.scores(name).join(years, "s_id", "left")
+        part = classify.weighted_f1(scored, by=["s_year"]).select(
+            F.lit(name).alias("model"), "s_year", "rows", F.col("f1").alias("weighted_f1")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _cluster_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     bench = ModelBench(spark, folder)
     return cluster.cluster_report(bench.train_vectors, bench.centers(name))

@@ -124,6 +124,29 @@ def pair_in_degree_diff(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("s_id", "t_id", "label", t_deg.alias("t_in_degree"), (t_deg - s_deg).cast("int").alias("in_degree_diff"))
 
 
+def pair_preferential_attachment(spark: SparkSession, folder: str) -> DataFrame:
+    """Product of the two endpoints' training-graph in-degrees, per training pair.
+
+    A link-prediction score of its own: well-cited papers attract more
+    citations. Rows and degrees are as in pair_in_degree_diff; an id never
+    cited has degree 0, so its pairs score 0.
+    """
+    t = Tables.load(spark, folder)
+    rows = pairs.double_labels(t.labeled_pairs)
+    deg = graph.in_degrees(graph.positive_edges(t.labeled_pairs))
+    joined = rows.join(deg.select(F.col("id").alias("s_id"), F.col("in_degree").alias("s_in_degree")), "s_id", "left").join(
+        deg.select(F.col("id").alias("t_id"), F.col("in_degree").alias("t_in_degree")), "t_id", "left"
+    )
+    s_deg = F.coalesce("s_in_degree", F.lit(0)).cast("int")
+    t_deg = F.coalesce("t_in_degree", F.lit(0)).cast("int")
+    return joined.select(
+        "s_id", "t_id", "label",
+        s_deg.alias("s_in_degree"),
+        t_deg.alias("t_in_degree"),
+        (s_deg.cast("long") * t_deg.cast("long")).alias("preferential_attachment"),
+    )
+
+
 def _overlap_job(spark: SparkSession, folder: str, columns, **options) -> DataFrame:
     ws = Workspace(spark, folder)
     rows = pairs.double_labels(ws.tables.labeled_pairs)

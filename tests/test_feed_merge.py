@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from citelink.plans.graph_jobs import merge_feed_files
@@ -23,3 +25,31 @@ def test_new_files_are_merged_once(spark, scratch_dir):
     assert first <= len(merged)
     assert_same_rows(merged, expected, "after the second delivery")
     assert_same_rows(again, expected, "after a rerun")
+
+
+def test_feed_delay_bands_on_built_rows(spark):
+    from datetime import datetime, timedelta
+
+    from citelink.operators.citations import feed_delay_report
+
+    t0 = datetime(2001, 3, 4, 5, 6, 7)
+    rows = [
+        (1, 2, t0), (1, 2, t0),                      # an exact copy of the first recording
+        (1, 2, t0 + timedelta(hours=23)),            # within a day
+        (1, 2, t0 + timedelta(days=1)),              # exactly one day: within a week
+        (3, 3, t0 + timedelta(days=40)),             # a loop, first row of its edge
+        (3, 3, t0 + timedelta(days=40 + 365)),       # exactly a year later
+        (4, 1, None),                                # no recording time
+        (5, 1, t0), (5, 1, None),                    # a missing time next to a known one
+    ]
+    feed = spark.createDataFrame(rows, "citing_id long, cited_id long, recorded_at timestamp")
+    got = {r["delay_band"]: (r["band_order"], r["rows"], r["edges"], r["max_delay_days"]) for r in feed_delay_report(feed).collect()}
+    assert got == {
+        "first": (0, 4, 3, 0.0),
+        "within_day": (1, 1, 1, pytest.approx(23 / 24)),
+        "within_week": (2, 1, 1, 1.0),
+        "within_month": (3, 0, 0, None),
+        "within_year": (4, 0, 0, None),
+        "later": (5, 1, 1, 365.0),
+        "unknown": (6, 2, 2, None),
+    }

@@ -24,6 +24,25 @@ def test_weighted_f1_matches_spark_evaluator(spark):
     assert classify.weighted_f1(preds).first()["f1"] == pytest.approx(expected)
 
 
+def test_weighted_f1_per_group_equals_each_group_alone(spark):
+    # Group 2020 never predicts class 1; the null group is a group of its own.
+    rows = (
+        [(2019, 1.0, 1.0)] * 3 + [(2019, 1.0, 0.0)] + [(2019, 0.0, 1.0)] * 2 + [(2019, 0.0, 0.0)] * 4
+        + [(2020, 1.0, 0.0)] * 2 + [(2020, 0.0, 0.0)] * 3
+        + [(None, 1.0, 1.0)] + [(None, 0.0, 1.0)]
+    )
+    preds = spark.createDataFrame(rows, "year int, label double, prediction double")
+    got = {r["year"]: (r["f1"], r["rows"]) for r in classify.weighted_f1(preds, by=["year"]).collect()}
+    assert set(got) == {2019, 2020, None}
+    for year in got:
+        alone = spark.createDataFrame([(lab, pred) for y, lab, pred in rows if y == year], "label double, prediction double")
+        expected = classify.weighted_f1(alone).first()
+        assert got[year] == (pytest.approx(expected["f1"]), expected["rows"])
+    assert got[2019][0] == pytest.approx(0.703030, abs=1e-6)
+    # Class 1: no true positive, F1 0; class 0: precision 3/5, recall 1.
+    assert got[2020][0] == pytest.approx(3 / 5 * (2 * 0.6 / 1.6))
+
+
 def test_confusion_counts_list_empty_cells(spark):
     preds = spark.createDataFrame([(1.0, 1.0), (1.0, 1.0)], "label double, prediction double")
     got = {(r["label"], r["prediction"]): r["rows"] for r in classify.confusion_counts(preds).collect()}

@@ -115,3 +115,41 @@ def test_kmeans_assignments_match_numpy(spark, folder):
             d = {k: float(np.linalg.norm(np.array(f) - c)) for k, c in centres.items()}
             options.append((min(d, key=lambda k: (d[k], k)), min(d.values())))
         assert any(r["cluster"] == k and r["distance"] == pytest.approx(dist) for k, dist in options)
+
+
+def _weighted_f1(pairs):
+    """Class-weighted F1 of (label, prediction) pairs, computed by counting."""
+    total = len(pairs)
+    score = 0.0
+    for c in {label for label, _ in pairs}:
+        tp = sum(1 for label, pred in pairs if label == c and pred == c)
+        labelled = sum(1 for label, _ in pairs if label == c)
+        predicted = sum(1 for _, pred in pairs if pred == c)
+        precision = tp / predicted if predicted else 0.0
+        recall = tp / labelled
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        score += labelled / total * f1
+    return score
+
+
+def test_candidate_scores_by_year_match_counting(spark, folder):
+    from citelink.plans.workspace import Workspace
+
+    years = {r["paper_id"]: r["year"] for r in Workspace(spark, folder).nodes.select("paper_id", "year").collect()}
+    got = {(r["model"], r["s_year"]): (r["weighted_f1"], r["rows"]) for r in model_jobs.candidate_scores_by_year(spark, folder).collect()}
+    jobs = {
+        "logistic_regression": model_jobs.logistic_regression_scores,
+        "random_forest": model_jobs.random_forest_scores,
+        "decision_tree": model_jobs.decision_tree_scores,
+    }
+    expected = {}
+    for name, job in jobs.items():
+        by_year = {}
+        for r in job(spark, folder).collect():
+            by_year.setdefault(years.get(r["s_id"]), []).append((r["label"], r["prediction"]))
+        for year, pairs in by_year.items():
+            expected[(name, year)] = (_weighted_f1(pairs), len(pairs))
+    assert set(got) == set(expected)
+    for key, (f1, rows) in expected.items():
+        assert got[key][1] == rows
+        assert got[key][0] == pytest.approx(f1, abs=1e-12)
