@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for. Adaptive execution re-plans joins from
 # runtime sizes (broadcast when a shuffle side turns out small, split skewed
 # partitions), and UTC keeps month boundaries of the citation feed stable.
+# The RocksDB state store keeps the feed stream's per-edge state on local disk
+# with changelog checkpoints, instead of in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
