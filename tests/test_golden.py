@@ -90,3 +90,27 @@ def test_feature_vector_order(spark, ctx):
     vec = pf.with_feature_vector(rows).filter((F.col("s_id") == 5) & (F.col("t_id") == 6)).first()["features"]
     assert vec == [-8.0, 2.0, 1.0, 0.0, 0.0, 2.0, 2.0, 0.0, 0.0]
     assert len(FEATURE_COLUMNS) == 9
+
+
+def test_feature_correlations_of_the_example(spark, scratch_dir):
+    import numpy as np
+
+    from citelink.plans.feature_jobs import feature_correlations
+
+    fixtures.papers_df(spark).write.parquet(f"{scratch_dir}/papers.parquet")
+    fixtures.labeled_pairs_df(spark).write.parquet(f"{scratch_dir}/labeled_pairs.parquet")
+    fixtures.candidate_pairs_df(spark).write.parquet(f"{scratch_dir}/candidate_pairs.parquet")
+    fixtures.citations_df(spark).write.parquet(f"{scratch_dir}/citations.parquet")
+    table = np.array([r[2:] for r in fixtures.EXPECTED_TRAINING], dtype=float)
+    label = table[:, 0]
+    got = {r["feature"]: (r["feature_order"], r["correlation"], r["rows"]) for r in feature_correlations(spark, scratch_dir).collect()}
+    assert set(got) == set(FEATURE_COLUMNS)
+    for i, name in enumerate(FEATURE_COLUMNS):
+        column = table[:, i + 1]
+        expected = None if column.std() == 0 else float(np.corrcoef(column, label)[0, 1])
+        order, corr, rows = got[name]
+        assert (order, rows) == (i, len(table))
+        if expected is None:
+            assert corr is None
+        else:
+            assert corr == pytest.approx(expected, abs=1e-5)
