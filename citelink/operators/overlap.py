@@ -36,6 +36,27 @@ def restrict_profile(adj: DataFrame, stats: DataFrame, keep_uncited: bool = Fals
     return adj.select("id", "nbr", "mult"), stats.select("id", "in_degree", "n_distinct")
 
 
+def shared_neighbors(profiled_pairs: DataFrame, adj: DataFrame) -> DataFrame:
+    """(s_id, t_id, nbr, m_lo, m_hi): one row per distinct neighbour both endpoints have.
+
+    profiled_pairs carries s_nd and t_nd (distinct neighbour counts, null
+    without a profile); pairs with a missing profile give no rows. Each pair
+    is expanded from its endpoint with fewer distinct neighbours and looked up
+    on the other by the unique key (id, nbr).
+    """
+    both = profiled_pairs.filter(F.col("s_nd").isNotNull() & F.col("t_nd").isNotNull())
+    s_is_low = F.col("s_nd") <= F.col("t_nd")
+    seeds = both.select(
+        "s_id",
+        "t_id",
+        F.when(s_is_low, F.col("s_id")).otherwise(F.col("t_id")).alias("lo"),
+        F.when(s_is_low, F.col("t_id")).otherwise(F.col("s_id")).alias("hi"),
+    )
+    lo_adj = adj.select(F.col("id").alias("lo"), "nbr", F.col("mult").alias("m_lo"))
+    hi_adj = adj.select(F.col("id").alias("hi"), "nbr", F.col("mult").alias("m_hi"))
+    return seeds.join(lo_adj, "lo").join(hi_adj, ["hi", "nbr"]).select("s_id", "t_id", "nbr", "m_lo", "m_hi")
+
+
 def neighbor_overlap(pairs: DataFrame, adj: DataFrame, stats: DataFrame) -> DataFrame:
     """common_neighbors and jaccard for each distinct (s_id, t_id) of pairs.
 
@@ -49,19 +70,8 @@ def neighbor_overlap(pairs: DataFrame, adj: DataFrame, stats: DataFrame) -> Data
     t_stats = stats.select(F.col("id").alias("t_id"), F.col("in_degree").alias("t_in_degree"), F.col("n_distinct").alias("t_nd"))
     p = p.join(s_stats, "s_id", "left").join(t_stats, "t_id", "left")
 
-    both = p.filter(F.col("s_nd").isNotNull() & F.col("t_nd").isNotNull())
-    s_is_low = F.col("s_nd") <= F.col("t_nd")
-    seeds = both.select(
-        "s_id",
-        "t_id",
-        F.when(s_is_low, F.col("s_id")).otherwise(F.col("t_id")).alias("lo"),
-        F.when(s_is_low, F.col("t_id")).otherwise(F.col("s_id")).alias("hi"),
-    )
-    lo_adj = adj.select(F.col("id").alias("lo"), "nbr", F.col("mult").alias("m_lo"))
-    hi_adj = adj.select(F.col("id").alias("hi"), "nbr", F.col("mult").alias("m_hi"))
     shared = (
-        seeds.join(lo_adj, "lo")
-        .join(hi_adj, ["hi", "nbr"])
+        shared_neighbors(p, adj)
         .groupBy("s_id", "t_id")
         .agg(
             F.sum(F.least("m_lo", "m_hi")).cast("int").alias("common"),
@@ -100,3 +110,31 @@ def pair_overlap(
         stats = graph.vertex_stats(adjacency) if stats is None else stats
         adj, prof = restrict_profile(adjacency, stats, keep_uncited=keep_uncited, distinct=distinct)
     return neighbor_overlap(pairs, adj, prof)
+
+
+def adamic_adar(pairs: DataFrame, adjacency: DataFrame, stats: DataFrame) -> DataFrame:
+    """(s_id, t_id, adamic_adar) for each distinct pair, against a full adjacency table.
+
+    Sum over the distinct neighbours z both endpoints share of 1 / ln(d(z)),
+    where d(z) is the number of distinct neighbours of z in the whole graph;
+    a shared neighbour with d(z) < 2 adds 0. Endpoints never cited have no
+    profile and score 0, as for the set form of common_neighbors. The degree
+    of z is attached by a join on z, so a hub shared by many pairs is one row
+    on the small side of that join.
+    """
+    adj, prof = restrict_profile(adjacency, stats)
+    p = pairs.select("s_id", "t_id").distinct()
+    p = p.join(prof.select(F.col("id").alias("s_id"), F.col("n_distinct").alias("s_nd")), "s_id", "left").join(
+        prof.select(F.col("id").alias("t_id"), F.col("n_distinct").alias("t_nd")), "t_id", "left"
+    )
+    degree = stats.select(F.col("id").alias("nbr"), F.col("n_distinct").alias("d"))
+    weight = F.when(F.col("d") >= 2, F.lit(1.0) / F.log(F.col("d").cast("double"))).otherwise(F.lit(0.0))
+    scores = (
+        shared_neighbors(p, adj)
+        .join(degree, "nbr")
+        .groupBy("s_id", "t_id")
+        .agg(F.sum(weight).alias("score"))
+    )
+    return p.join(scores, ["s_id", "t_id"], "left").select(
+        "s_id", "t_id", F.coalesce(F.col("score"), F.lit(0.0)).cast("double").alias("adamic_adar")
+    )

@@ -166,6 +166,18 @@ def pair_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     return _overlap_job(spark, folder, ["common_neighbors", "jaccard"])
 
 
+def pair_adamic_adar(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared neighbours weighted by 1 / ln(degree) in the training graph, per training pair.
+
+    A rarely linked shared neighbour says more about a pair than a hub does.
+    Sets of neighbours as in pair_set_jaccard; one row per training row.
+    """
+    ws = Workspace(spark, folder)
+    rows = pairs.double_labels(ws.tables.labeled_pairs)
+    per_pair = overlap.adamic_adar(rows, ws.training_adjacency, ws.training_stats)
+    return _join_back(rows, per_pair, ["adamic_adar"])
+
+
 def pair_set_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     """Set overlap and set Jaccard of the neighbour lists of cited vertices."""
     return _overlap_job(spark, folder, ["common_neighbors", "jaccard"], distinct=True)
