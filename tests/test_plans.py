@@ -25,3 +25,25 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(df)
     assert "ReadSchema: struct<t_id:bigint,label:int>" in plan
     assert "PushedFilters: [IsNotNull(label), EqualTo(label,1)]" in plan
+
+
+def test_pair_scores_have_no_python_or_pair_products(spark):
+    from citelink.plans import feature_jobs, graph_jobs, pair_jobs
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    for job in (
+        pair_jobs.pair_adamic_adar,
+        pair_jobs.pair_preferential_attachment,
+        feature_jobs.feature_correlations,
+        graph_jobs.feed_late_rows_report,
+    ):
+        plan = _plan(job(spark, folder))
+        for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert forbidden not in plan, (job.__name__, forbidden)
+
+
+def test_feed_delay_report_reads_three_columns(spark):
+    from citelink.plans import graph_jobs
+
+    plan = _plan(graph_jobs.feed_late_rows_report(spark, os.path.join(data_dir(), "sf0.001")))
+    assert "ReadSchema: struct<citing_id:bigint,cited_id:bigint,recorded_at:timestamp>" in plan
