@@ -1,5 +1,6 @@
 """Laws of the overlap and similarity operators on generated inputs."""
 
+import math
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -73,6 +74,30 @@ def test_overlap_is_symmetric_and_bounded(spark, edge_list):
         assert c <= min(bags[a], bags[b])
 
 
+def _brute_adamic_adar(edge_list, s, t):
+    sets = {}
+    for a, b in edge_list:
+        sets.setdefault(a, set()).add(b)
+        sets.setdefault(b, set()).add(a)
+    cited = {b for _, b in edge_list}
+    if s not in cited or t not in cited:
+        return 0.0
+    return sum(1 / math.log(len(sets[z])) for z in sets[s] & sets[t] if len(sets[z]) >= 2)
+
+
+@SMALL
+@given(edges, st.lists(st.tuples(st.integers(0, 8), st.integers(0, 8)), min_size=1, max_size=10))
+def test_adamic_adar_matches_brute_force(spark, edge_list, pair_list):
+    e = spark.createDataFrame(edge_list, "s_id long, t_id long")
+    p = spark.createDataFrame(pair_list, "s_id long, t_id long")
+    adj = graph.adjacency(e)
+    got = {(r["s_id"], r["t_id"]): r["adamic_adar"] for r in overlap.adamic_adar(p, adj, graph.vertex_stats(adj)).collect()}
+    assert set(got) == set(pair_list)
+    for s, t in set(pair_list):
+        assert abs(got[(s, t)] - _brute_adamic_adar(edge_list, s, t)) < 1e-12
+        assert abs(got[(s, t)] - _brute_adamic_adar(edge_list, t, s)) < 1e-12
+
+
 abstracts = st.lists(st.sampled_from(["gauge", "theory", "brane", "", " ", "x.", "Ünï", "\t"]), max_size=6).map(" ".join)
 
 
