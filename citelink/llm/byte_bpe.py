@@ -27,11 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from citelink.llm.text_blocks import text_blocks
+from citelink.llm.workers import ship_package
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Distinct pieces that a task remembers between batches, and output bytes per batch.
 REMEMBERED_PIECES = 400_000
-OUTPUT_BYTES = 8 << 20
+OUTPUT_BYTES = 4 << 20
+# Text whose new pieces are merged together; more would not fit a processor's cache.
+REPLAY_BYTES = 2 << 20
 
 _NO_PAIR = np.int32(2**31 - 1)
 
@@ -211,6 +216,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", decoded:
     With decoded, a column of that name holds the bytes that the ids decode to.
     Columns of the input that have these names are replaced.
     """
+    ship_package(docs.sparkSession)
     added = ["tokens"] + ([decoded] if decoded else [])
     source = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added or c == text])
     kept = [c for c in source.columns if c not in added]
@@ -222,6 +228,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", decoded:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
 
+        def encoded(texts: pa.Array) -> Iterator[np.ndarray]:
+            for block in text_blocks(texts, REPLAY_BYTES):
+                yield from encoder.encode(texts.slice(block.start, block.stop - block.start))
+
         def output(rows: pa.RecordBatch, columns: list[list[bytes]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [rows.column(c) for c in kept] + [pa.array(c, pa.binary()) for c in columns], kept + added
@@ -229,7 +239,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", decoded:
 
         for batch in batches:
             start, filled, columns = 0, 0, [[] for _ in added]
-            for i, ids in enumerate(encoder.encode(batch.column(text))):
+            for i, ids in enumerate(encoded(batch.column(text))):
                 columns[0].append(ids.astype("<u4").tobytes())
                 if decoded:
                     columns[1].append(encoder.vocabulary.decode(ids))
@@ -244,6 +254,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", decoded:
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that each row's token ids decode to; null ids give null."""
+    ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     source = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c != decoded])
 
