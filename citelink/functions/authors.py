@@ -12,7 +12,7 @@ def author_items(authors: Column) -> Column:
     'A. Ko,B. Li,' gives two items, ',,' gives none, '' gives one empty item and
     'A. Ko, B. Li' gives 'A. Ko' and ' B. Li'. Null stays null.
     """
-    stripped = F.regexp_replace(authors, ",+$", "")
+    stripped = F.regexp_replace(authors, r",+\z", "")
     return (
         F.when(authors.isNull(), F.lit(None).cast("array<string>"))
         .when((stripped == "") & (authors != ""), F.array().cast("array<string>"))
@@ -22,7 +22,7 @@ def author_items(authors: Column) -> Column:
 
 def trimmed_author_items(authors: Column) -> Column:
     """Cut at every comma, strip white space around each name and drop empty names."""
-    items = F.transform(F.split(authors, ",", -1), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    items = F.transform(F.split(authors, ",", -1), lambda x: F.regexp_replace(x, r"^\s+|\s+\z", ""))
     return F.when(authors.isNull(), F.lit(None).cast("array<string>")).otherwise(
         F.filter(items, lambda x: x != "")
     )

@@ -19,8 +19,9 @@ def tokenize(text: Column) -> Column:
     are kept; empty tokens at the end are removed. So '' gives [''], white space
     only gives [] and ' a  b.' gives ['', 'a', '', 'b.'].
     """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    stripped = F.regexp_replace(lowered, WHITESPACE + "+$", "")
+    # lower() turns a capital sigma at the end of a word into another letter than elsewhere.
+    lowered = F.lower(F.translate(F.coalesce(text, F.lit("")), "\u03a3", "\u03c3"))
+    stripped = F.regexp_replace(lowered, WHITESPACE + r"+\z", "")
     return F.when((stripped == "") & (lowered != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, WHITESPACE, -1)
     )

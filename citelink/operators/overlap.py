@@ -17,7 +17,7 @@ from citelink.operators import graph
 
 
 def profiled_adjacency(edges: DataFrame, keep_uncited: bool = False, distinct: bool = False):
-    """Adjacency rows and per-vertex stats of the vertices that have a profile.
+    """Adjacency rows, and per-vertex stats of the vertices that have a profile.
 
     By default only vertices cited at least once have a profile. With
     distinct=True every multiplicity is 1 (set semantics).
@@ -27,10 +27,10 @@ def profiled_adjacency(edges: DataFrame, keep_uncited: bool = False, distinct: b
 
 
 def restrict_profile(adj: DataFrame, stats: DataFrame, keep_uncited: bool = False, distinct: bool = False):
-    """Profile rows out of a full adjacency table and its vertex stats."""
+    """Adjacency and stats for neighbor_overlap; by default only cited vertices keep a profile."""
     if not keep_uncited:
+        # The adjacency stays whole: pairs are only expanded where both ends have a profile.
         stats = stats.filter(F.col("in_degree") > 0)
-        adj = adj.join(stats.select("id"), "id", "left_semi")
     if distinct:
         adj = adj.withColumn("mult", F.lit(1))
     return adj.select("id", "nbr", "mult"), stats.select("id", "in_degree", "n_distinct")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citelink.operators import citations as cite
 from citelink.operators import graph, pairs, papers
-from citelink.plans.store import VersionedTable, fingerprint
+from citelink.plans.store import VersionedTable, file_versions, fingerprint
 from citelink.plans.workspace import Workspace
 from citelink.sources.tables import Tables, read_citations
 
@@ -77,19 +77,22 @@ def distinct_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_feed_files(spark: SparkSession, feed_path: str) -> DataFrame:
-    """Upsert the not yet merged files of the feed at feed_path into its edge table."""
+    """Upsert the not yet merged files of the feed at feed_path into its edge table.
+
+    If a merged file has changed or gone since, the table is built anew from the present files.
+    """
     table = VersionedTable(spark, "distinct_citations", fingerprint("feed", feed_path))
-    log = table.log()
-    merged = {f for r in log for f in json.loads(r["note"] or "[]")}
-    versions = sorted(int(r["version"]) for r in log)
-    latest = versions[-1] if versions else None
-    files = sorted(read_citations(spark, feed_path).inputFiles())
-    new_files = [f for f in files if f not in merged]
-    if new_files:
-        batch = cite.distinct_citations(read_citations(spark, new_files))
-        merged_table = batch if latest is None else cite.merge_edge_rows(table.read(latest), batch)
+    log = sorted(table.log(), key=lambda r: int(r["version"]))
+    latest = int(log[-1]["version"]) if log else None
+    merged = json.loads(log[-1]["note"]) if log else []
+    files = file_versions(read_citations(spark, feed_path))
+    stale = any(f not in files for f in merged)
+    new_files = [path for path, *version in files if stale or [path, *version] not in merged]
+    if new_files or stale:
+        batch = cite.distinct_citations(read_citations(spark, new_files or feed_path))
+        merged_table = batch if latest is None or stale else cite.merge_edge_rows(table.read(latest), batch)
         version = 0 if latest is None else latest + 1
-        table.commit(version, {"data": merged_table}, note=json.dumps(new_files))
+        table.commit(version, {"data": merged_table}, note=json.dumps(files))
         latest = version
     return table.read(latest)
 

@@ -158,8 +158,7 @@ class IncrementalTrainingFeatures:
 
         regraph = touching(pair_base.select(*KEYS), linked).unionByName(base_new.select(*KEYS)).distinct()
         stats = graph.vertex_stats(adjacency).filter(F.col("in_degree") > 0)
-        profiled = adjacency.join(stats.select("id"), "id", "left_semi").select("id", "nbr", "mult")
-        graph_new = overlap.neighbor_overlap(regraph, profiled, stats.select("id", "in_degree", "n_distinct"))
+        graph_new = overlap.neighbor_overlap(regraph, adjacency.select("id", "nbr", "mult"), stats.select("id", "in_degree", "n_distinct"))
         pair_graph = write(
             "pair_graph",
             prev["pair_graph"].join(regraph, KEYS, "left_anti").unionByName(graph_new.select(*PAIR_GRAPH.fieldNames())),

@@ -191,10 +191,12 @@ def pair_overlap_keep_uncited(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_neighbor_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Shared training-graph neighbours of each usable labelled candidate pair.
 
-    These are two columns of the candidate feature table, which is written once.
+    Only the graph and the papers' years are read.
     """
-    features = Workspace(spark, folder).candidate_features
-    return features.select("s_id", "t_id", "label", "common_neighbors", "jaccard")
+    ws = Workspace(spark, folder)
+    rows = pairs.temporal_filter(pairs.attach_node_attributes(ws.candidate_rows, ws.nodes)).select("s_id", "t_id", "label")
+    per_pair = overlap.pair_overlap(rows, ws.training_edges, adjacency=ws.training_adjacency, stats=ws.training_stats)
+    return _join_back(rows, per_pair, ["common_neighbors", "jaccard"])
 
 
 def unknown_endpoint_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,10 +32,18 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+def file_versions(df: DataFrame) -> list[list]:
+    """Path, length and modification time of each file behind a DataFrame; no content is read."""
+    files = df.inputFiles()
+    if not files:
+        return []
+    found = df.sparkSession.read.format("binaryFile").load(files)
+    return sorted([r["path"], r["length"], str(r["modificationTime"])] for r in found.drop("content").collect())
+
+
 def input_fingerprint(*frames: DataFrame, params=None) -> str:
-    """Fingerprint of the files behind some DataFrames, plus parameters."""
-    files = [sorted(df.inputFiles()) for df in frames]
-    return fingerprint(files, params)
+    """Fingerprint of the present versions of the files behind some DataFrames, plus parameters."""
+    return fingerprint([file_versions(df) for df in frames], params)
 
 
 def table_folder(spark: SparkSession, name: str, key: str) -> str:

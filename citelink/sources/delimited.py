@@ -40,11 +40,17 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
-def _split(df: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
-    good = df.filter(F.col(CORRUPT).isNull()).select(*columns)
+def _split(df: DataFrame, columns, sep: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows and quarantined lines; with sep, a line that lacks any field is quarantined too."""
+    usable, line = F.col(CORRUPT).isNull(), F.col(CORRUPT)
+    if sep is not None:
+        # Such a line counts as parsed, so its text is put together again from its fields.
+        fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+        line = F.coalesce(line, F.concat_ws(sep, *fields))
+        for c in columns:
+            usable = usable & F.col(c).isNotNull()
     # The quarantine keeps the raw line next to whatever parsed from it.
-    bad = df.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), *columns)
-    return good, bad
+    return df.filter(usable).select(*columns), df.filter(~usable).select(line.alias("line"), *columns)
 
 
 def _csv(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
@@ -69,6 +75,8 @@ def read_papers_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         quote='"',
         escape='"',
         multiLine=True,
+        # Named, or the parser takes the first line break it meets, even one inside a field.
+        lineSep="\n",
         nullValue=NULL_MARK,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -79,19 +87,18 @@ def read_papers_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 def read_labeled_pairs_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """'s_id t_id label' lines: (rows with a double label, quarantined lines)."""
     df = _csv(spark, path, PAIR_TEXT, sep=" ", quote="")
-    good, bad = _split(df, ["s_id", "t_id", "label"])
-    good = good.filter(F.col("s_id").isNotNull() & F.col("t_id").isNotNull() & F.col("label").isNotNull())
+    good, bad = _split(df, ["s_id", "t_id", "label"], " ")
     return good.select("s_id", "t_id", F.col("label").cast("double").alias("label")), bad
 
 
 def read_candidate_pairs_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """'s_id t_id' lines: (rows, quarantined lines)."""
     df = _csv(spark, path, schemas.CANDIDATE_PAIRS, sep=" ", quote="")
-    return _split(df, ["s_id", "t_id"])
+    return _split(df, ["s_id", "t_id"], " ")
 
 
 def read_citation_edges_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Tab-separated 'citing cited' lines, '#' lines skipped: (true edges labelled 1.0, quarantined lines)."""
     df = _csv(spark, path, EDGE_TEXT, sep="\t", quote="", comment="#")
-    good, bad = _split(df, ["citing_id", "cited_id"])
+    good, bad = _split(df, ["citing_id", "cited_id"], "\t")
     return good.select(F.col("citing_id").alias("s_id"), F.col("cited_id").alias("t_id"), F.lit(1.0).alias("label")), bad

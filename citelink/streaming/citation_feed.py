@@ -37,6 +37,8 @@ is counted once. Versions are written under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +49,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from citelink import schemas
 from citelink.functions.time import utc_month_start
 from citelink.operators.citations import distinct_citations, merge_edge_rows
-from citelink.plans.store import VersionedTable, fingerprint, table_folder
+from citelink.plans.store import VersionedTable, file_versions, fingerprint, table_folder
 
 EDGES = T.StructType([
     T.StructField("citing_id", T.LongType()),
@@ -225,6 +227,23 @@ class CitationFeedState:
             changes.unpersist()
 
 
+def _generation(spark: SparkSession, key: str, source: str, file_glob: str | None) -> str:
+    """Key of the stream over the present files.
+
+    The stream itself knows files by name only. If one that it has read was changed or
+    removed, a new stream starts over the files as they are now.
+    """
+    reader = spark.read.schema(schemas.CITATIONS)
+    files = file_versions((reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(source))
+    seen = VersionedTable(spark, "citation_stream_files", key)
+    log = sorted(seen.log(), key=lambda r: int(r["version"]))
+    known = json.loads(log[-1]["note"]) if log else {"generation": 0, "files": []}
+    generation = known["generation"] + any(f not in files for f in known["files"])
+    if not log or files != known["files"]:
+        seen.mark_committed(len(log), json.dumps({"generation": generation, "files": files}))
+    return f"{key}-{generation}"
+
+
 def run_feed_stream(
     spark: SparkSession,
     source: str,
@@ -241,6 +260,7 @@ def run_feed_stream(
     so running again only processes files that arrived since.
     """
     key = key or fingerprint("citation_feed", edge_state, source, file_glob)
+    key = _generation(spark, key, source, file_glob)
     state = CitationFeedState(spark, f"{key}-{edge_state}", edge_state)
     reader = spark.readStream.schema(schemas.CITATIONS)
     if file_glob:
