@@ -35,6 +35,8 @@ CHARACTERS = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-
 SAMPLE_DOCUMENTS = 1000
 # A string is taken for a secret if it is e**12 times likelier under the model of secrets.
 LEAST_RATIO = 12.0
+# Pairs that a character's overall share counts for.
+PRIOR = 20.0
 
 _SPAN = "struct<start:int,stop:int,place:int,kind:string,value:string>"
 
@@ -95,16 +97,17 @@ def learn_ratios(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> list[flo
     plain = texts.where(~hit).orderBy(order).limit(documents)
     plain = plain.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[A-Za-z_]{8,}"), F.lit(0)))).alias("value"))
     secret, ordinary = _pair_counts(secrets.select("span.value")), _pair_counts(plain)
-    size = len(CHARACTERS)
+    numbers = range(1, len(CHARACTERS) + 1)
 
-    def chance(counts: dict[tuple[int, int], int], a: int, b: int, totals: dict[int, int]) -> float:
-        return math.log((counts.get((a, b), 0) + 0.5) / (totals.get(a, 0) + 0.5 * size))
+    def chances(counts: dict[tuple[int, int], int]) -> dict[tuple[int, int], float]:
+        """Log-probability of each next character, leaning on its overall share where a pair is rare."""
+        total = sum(counts.values())
+        share = {b: (sum(counts.get((a, b), 0) for a in numbers) + 0.5) / (total + 0.5 * len(CHARACTERS)) for b in numbers}
+        seen = {a: sum(counts.get((a, b), 0) for b in numbers) for a in numbers}
+        return {(a, b): math.log((counts.get((a, b), 0) + PRIOR * share[b]) / (seen[a] + PRIOR)) for a in numbers for b in numbers}
 
-    totals = []
-    for counts in (secret, ordinary):
-        totals.append({a: sum(counts.get((a, b), 0) for b in range(1, size + 1)) for a in range(1, size + 1)})
-    pairs = [(a, b) for a in range(1, size + 1) for b in range(1, size + 1)]
-    return [round(chance(secret, a, b, totals[0]) - chance(ordinary, a, b, totals[1]), 4) for a, b in pairs]
+    secret, ordinary = chances(secret), chances(ordinary)
+    return [round(secret[pair] - ordinary[pair], 4) for pair in secret]
 
 
 def _ratio(value: Column, ratios: Column) -> Column:
