@@ -83,10 +83,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in KNOWN_FORMS
-    ]
-    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind, *_ in KNOWN_FORMS], F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
