@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citelink.llm.scratch import written
+
 # Kind, pattern, group that must have the least length, least length.
 KNOWN_FORMS = (
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -88,13 +90,19 @@ def learn_ratios(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> list[flo
     second. Both are chosen by a hash of the text. Only the counts of character pairs
     reach the driver.
     """
-    texts = docs.select("text").where("text is not null")
-    order = F.xxhash64("text")
     hit = F.lit(False)
     for hint in _HINTS.values():
         hit = hit | F.col("text").rlike(hint)
-    secrets = texts.where(hit).orderBy(order).limit(documents).select(F.explode(known_secrets(F.col("text"))).alias("span"))
-    plain = texts.where(~hit).orderBy(order).limit(documents)
+    texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    hashes = written(texts.select("hash", hit.alias("hit")), "text_hashes")
+
+    def sample(kind: Column) -> DataFrame:
+        """The distinct texts of the lowest hashes; only these texts are shuffled."""
+        lowest = hashes.where(kind).select("hash").distinct().orderBy("hash").limit(documents)
+        return texts.join(F.broadcast(lowest), "hash").dropDuplicates(["hash"])
+
+    secrets = sample(F.col("hit")).select(F.explode(known_secrets(F.col("text"))).alias("span"))
+    plain = sample(~F.col("hit"))
     plain = plain.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[A-Za-z_]{8,}"), F.lit(0)))).alias("value"))
     secret, ordinary = _pair_counts(secrets.select("span.value")), _pair_counts(plain)
     numbers = range(1, len(CHARACTERS) + 1)
