@@ -33,7 +33,14 @@ def broadcast_below(table: DataFrame, cells: int | None = None, limit: int = 4_0
 
 
 def sample_per_class(rows: DataFrame, label: str, most: int, key: str = "doc_id") -> DataFrame:
-    """At most `most` rows of each label, the same ones in every run; rows without a label or key are left out."""
+    """Distinct (key, label) of at most `most` keys of each label, the same ones in every run.
+
+    Rows without a label or key are left out. Keys are taken in the order of their
+    hashes. A class's share of low hashes, wide enough for four times as many keys as
+    needed, is cut out before the ranking, so that a large class is not sorted in one task.
+    """
+    known = rows.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label).distinct()
+    sizes = known.groupBy(label).agg((4 * most / F.count("*")).alias("__share"))
+    low = known.join(F.broadcast(sizes), label).where(F.xxhash64(key) / 2.0**64 + 0.5 <= F.col("__share"))
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    known = rows.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-    return known.withColumn("__place", F.row_number().over(order)).where(F.col("__place") <= most).drop("__place")
+    return low.withColumn("__place", F.row_number().over(order)).where(F.col("__place") <= most).select(key, label)
