@@ -67,12 +67,18 @@ def learn_domains(docs: DataFrame, labels: DataFrame, per_domain: int = SAMPLE_P
     return DomainClassifier(domains, learner.fit(_word_features(rows.withColumn("number", number.cast("double")))))
 
 
-def rate(prices: list[float], least: float, most: float) -> Column:
-    """Uses per document: 1 plus the price of each domain times its probability, held within bounds."""
+def _wish(prices: list[float]) -> Column:
+    """Uses per document before they are held within bounds: 1 plus the price of each domain times its probability."""
     wish = F.lit(1.0)
     for i, price in enumerate(prices):
         wish = wish + F.col("__domains")[i] * F.lit(float(price))
-    return F.greatest(F.lit(least), F.least(F.lit(most), wish))
+    return wish
+
+
+def rate(prices: list[float], least: float, most: float | None = None) -> Column:
+    """Uses per document, at least `least` and, if it is given, at most `most`."""
+    wish = _wish(prices) if most is None else F.least(F.lit(float(most)), _wish(prices))
+    return F.greatest(F.lit(float(least)), wish)
 
 
 def _solve(matrix: list[list[float]], right: list[float]) -> list[float]:
@@ -88,30 +94,48 @@ def _solve(matrix: list[list[float]], right: list[float]) -> list[float]:
     return [row[-1] for row in rows]
 
 
-def fit_prices(scored: DataFrame, weights: list[float], least: float = 0.0, most: float = 8.0) -> list[float]:
+@dataclass
+class Fit:
+    """Prices, and for each domain the tokens wanted and the expected tokens reached at these prices."""
+
+    prices: list[float]
+    wanted: list[float]
+    reached: list[float]
+
+
+def fit_prices(scored: DataFrame, weights: list[float], least: float = 0.0, most: float | None = None) -> Fit:
     """Prices at which the domains' expected tokens come closest to their weights.
 
-    scored has __tokens and __domains. The wanted total is the corpus as it is, or, with
-    rates of at least 1, the least total that shrinks no domain. Each step sums the
-    expected tokens under the current rates, projected into their bounds, and moves the
-    prices against the gap, scaled by how the domains overlap.
+    scored has __tokens and __domains. The wanted total is the corpus as it is. With rates
+    of at least 1 it grows until no domain holds more than its share, as documents that
+    are repeated for one domain also add to the others. Each step sums the expected
+    tokens under the current rates, projected into their bounds, and moves the prices
+    against the gap, scaled by how the domains overlap in documents within the bounds.
     """
     count = len(weights)
     expected = lambda d: F.col("__tokens") * F.col("__domains")[d]
-    overlap = [F.sum(expected(a) * F.col("__domains")[b]) for a in range(count) for b in range(count)]
-    first = scored.agg(*[F.sum(expected(d)) for d in range(count)], *overlap).first()
+    first = scored.agg(*[F.sum(expected(d)) for d in range(count)]).first() if count else []
     if not count or not first[0]:
-        return [0.0] * count
-    held, total = list(first[:count]), sum(first[:count])
-    wanted = total if least < 1 else max(h / w for h, w in zip(held, weights) if w > 0)
-    scale = [[first[count + a * count + b] + (1e-6 * total if a == b else 0) for b in range(count)] for a in range(count)]
-    prices, best = [0.0] * count, (float("inf"), [0.0] * count)
+        return Fit([0.0] * count, [0.0] * count, [0.0] * count)
+    wanted = total = sum(first)
+    prices, best = [0.0] * count, None
     for _ in range(STEPS):
-        found = scored.agg(*[F.sum(expected(d) * rate(prices, least, most)) for d in range(count)]).first()
-        gaps = [w * wanted - f for w, f in zip(weights, found)]
-        best = min(best, (sum(g * g for g in gaps), prices))
-        if max(map(abs, gaps)) < 1e-4 * total:
+        free = _wish(prices) >= least
+        if most is not None:
+            free = free & (_wish(prices) <= most)
+        sums = [F.sum(expected(d) * rate(prices, least, most)) for d in range(count)]
+        overlap = [F.sum(F.when(free, expected(a) * F.col("__domains")[b]).otherwise(0.0)) for a in range(count) for b in range(count)]
+        found = scored.agg(*sums, *overlap).first()
+        reached, overlap = list(found[:count]), found[count:]
+        if least >= 1:
+            wanted = max(wanted, *[r / w for r, w in zip(reached, weights) if w > 0])
+        gaps = [w * wanted - r for w, r in zip(weights, reached)]
+        miss = max(map(abs, gaps)) / wanted
+        if best is None or miss < best[0]:
+            best = miss, Fit(prices, [w * wanted for w in weights], reached)
+        if miss < 1e-4:
             break
+        scale = [[overlap[a * count + b] + (1e-3 * first[a] + 1e-6 * total if a == b else 0) for b in range(count)] for a in range(count)]
         prices = [p + step for p, step in zip(prices, _solve(scale, gaps))]
     return best[1]
 
@@ -122,19 +146,31 @@ def uses(key: str = "doc_id") -> Column:
     return F.floor(F.col("rate") + luck).cast("int")
 
 
-def mixed(docs: DataFrame, classifier: DomainClassifier, weights: dict[str, float], least: float = 0.0, most: float = 8.0) -> DataFrame:
-    """Add tokens, domains (map from domain to probability), rate and uses to the documents.
+def mixed_with_totals(
+    docs: DataFrame, classifier: DomainClassifier, weights: dict[str, float], least: float = 0.0, most: float | None = None
+) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
+    """The documents as from mixed(), and the tokens wanted and reached of each domain.
 
-    weights are the wanted shares of tokens; they are scaled to sum to 1, and a domain
-    without one gets none. A null or empty text counts one token. Repeated rows get
-    equal rates. Columns with the added names are replaced.
+    With rates of at most `most`, a small domain may stay below its target.
     """
     names = [c for c in docs.columns if c not in ("tokens", "domains", "rate", "uses")]
     shares = [max(0.0, weights.get(d, 0.0)) for d in classifier.domains]
     shares = [s / (sum(shares) or 1) for s in shares]
     scored = classifier.posteriors(docs.select(*[F.col(f"`{c}`") for c in names]))
     table = written(scored.select("__tokens", "__domains"), "domain_posteriors")
-    prices = fit_prices(table, shares, least, most)
+    fit = fit_prices(table, shares, least, most)
     domains = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), "__domains")
-    scored = scored.withColumn("rate", rate(prices, least, most))
-    return scored.select(*[F.col(f"`{c}`") for c in names], F.col("__tokens").cast("long").alias("tokens"), domains.alias("domains"), "rate", uses().alias("uses"))
+    scored = scored.withColumn("rate", rate(fit.prices, least, most))
+    scored = scored.select(*[F.col(f"`{c}`") for c in names], F.col("__tokens").cast("long").alias("tokens"), domains.alias("domains"), "rate", uses().alias("uses"))
+    return scored, dict(zip(classifier.domains, zip(fit.wanted, fit.reached)))
+
+
+def mixed(docs: DataFrame, classifier: DomainClassifier, weights: dict[str, float], least: float = 0.0) -> DataFrame:
+    """Add tokens, domains (map from domain to probability), rate and uses to the documents.
+
+    weights are the wanted shares of tokens; they are scaled to sum to 1, and a domain
+    without one gets none. A document is used as often as its domains need it, at least
+    `least` times. A null or empty text counts one token. Repeated rows get equal rates.
+    Columns with the added names are replaced.
+    """
+    return mixed_with_totals(docs, classifier, weights, least)[0]

@@ -181,3 +181,19 @@ def test_mixing_meets_the_targets(spark, least):
         for domain, chance in row["domains"].items():
             held[domain] += chance * row["tokens"] * row["rate"]
     assert abs(held["one"] / sum(held.values()) - 0.5) < 0.01
+
+
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_mixing_brings_a_rare_domain_to_its_target(spark, least):
+    rng = random.Random(10)
+    rows = [(i, sentence(rng, WORDS[:18] if i % 100 else WORDS[18:]), "one" if i % 100 else "two") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    classifier = domain_mixing.learn_domains(docs, docs)
+    held = Counter()
+    for row in domain_mixing.mixed(docs, classifier, {"one": 4, "two": 1}, least).collect():
+        for domain, chance in row["domains"].items():
+            held[domain] += chance * row["tokens"] * row["rate"]
+    assert abs(held["two"] / sum(held.values()) - 0.2) < 0.01
+    _, totals = domain_mixing.mixed_with_totals(docs, classifier, {"one": 4, "two": 1}, least, most=3.0)
+    wanted, reached = totals["two"]
+    assert reached < wanted / 2
