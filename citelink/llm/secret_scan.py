@@ -2,7 +2,8 @@
 
 Known forms are found by patterns. Beyond them, two Markov models of neighbouring
 characters, one of secrets and one of ordinary identifiers, are compared by their
-log-likelihood ratio over every long run of identifier characters. Both are trained on
+log-likelihood ratio over the best stretches of every long run of identifier characters,
+so that a path or name before a secret does not count against it. Both are trained on
 samples that the patterns label. Everything is made of Spark's own functions.
 """
 
@@ -118,30 +119,65 @@ def learn_ratios(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> list[flo
     return [round(secret[pair] - ordinary[pair], 4) for pair in secret]
 
 
-def _ratio(value: Column, ratios: Column) -> Column:
-    """Sum of the ratios of all pairs of neighbouring characters."""
+def _stretches(run: Column, ratios: Column) -> Column:
+    """Spans within a run whose pairs of neighbouring characters sum to LEAST_RATIO or more.
+
+    A running sum starts again where it falls to 0, or by LEAST_RATIO below its highest
+    value, where the stretch ended. Each stretch is widened to whole words of letters and
+    digits, so that no end of a secret is left out.
+    """
+    value = run["value"]
     number = lambda at: F.instr(F.lit(CHARACTERS), F.substring(value, at, F.lit(1)))
     pair = lambda at: F.element_at(ratios, ((number(at) - 1) * len(CHARACTERS) + number(at + 1)).cast("int"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, at: total + pair(at))
+
+    def state(at: Column, total: Column, best: Column, start: Column, stop: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), total.alias("total"), best.alias("best"), start.alias("start"), stop.alias("stop"), found.alias("found"))
+
+    def closed(s: Column) -> Column:
+        stretch = F.array(F.struct(s["start"].alias("start"), s["stop"].alias("stop")))
+        return F.when(s["best"] >= LEAST_RATIO, F.concat(s["found"], stretch)).otherwise(s["found"])
+
+    def step(s: Column, ratio: Column) -> Column:
+        total, following = s["total"] + ratio, s["at"] + 1
+        over = (total <= 0) | (total <= s["best"] - LEAST_RATIO)
+        return (
+            F.when(over, state(following, F.lit(0.0), F.lit(0.0), following, following, closed(s)))
+            .when(total > s["best"], state(following, total, total, s["start"], following + 1, s["found"]))
+            .otherwise(state(following, total, s["best"], s["start"], s["stop"], s["found"]))
+        )
+
+    def widened(stretch: Column) -> Column:
+        word = lambda text: F.length(F.regexp_extract(text, "^[A-Za-z0-9]*", 0))
+        start = stretch["start"] - word(F.reverse(F.substring(value, F.lit(1), stretch["start"])))
+        stop = stretch["stop"] + word(F.substring(value, stretch["stop"] + 1, F.length(value)))
+        return F.struct(
+            (run["start"] + start).alias("start"), (run["start"] + stop).alias("stop"), run["place"].alias("place"), run["kind"].alias("kind"),
+            F.substring(value, start + 1, stop - start).alias("value"),
+        )
+
+    none = F.array().cast("array<struct<start:int,stop:int>>")
+    first = state(F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0), F.lit(0), none)
+    steps = F.transform(F.sequence(F.lit(1), F.length(value) - 1), pair)
+    return F.array_distinct(F.transform(F.aggregate(steps, first, step, closed), widened))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """Add the column secrets: (start, stop, place, kind, value) of every secret in the whole text.
 
     Positions count code points from 0, stop excluded. Known forms are always reported;
-    a run of 20 or more identifier characters with letters and digits is added as
-    `random` if the models call for it and no known form touches it. Null and empty
-    texts have an empty array. A column named secrets is replaced.
+    in runs of 20 or more identifier characters with letters and digits, the stretches
+    that the models call for are added as `random` where no known form touches them. Null
+    and empty texts have an empty array. A column named secrets is replaced.
     """
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
     text = F.coalesce("text", F.lit(""))
     runs = _spans(text, RANDOM, len(KNOWN_FORMS), RANDOM_PATTERN, 0, RANDOM_LEAST, RANDOM_PATTERN)
     docs = docs.drop("secrets").withColumn("__known", known_secrets(text)).withColumn("__runs", runs)
 
-    def is_secret(run: Column) -> Column:
-        apart = ~F.exists("__known", lambda known: (known["start"] < run["stop"]) & (run["start"] < known["stop"]))
-        mixed = run["value"].rlike("[0-9]") & run["value"].rlike("[A-Za-z]")
-        return mixed & apart & (_ratio(run["value"], table) >= LEAST_RATIO)
+    def apart(span: Column) -> Column:
+        return ~F.exists("__known", lambda known: (known["start"] < span["stop"]) & (span["start"] < known["stop"]))
 
-    found = F.array_sort(F.concat("__known", F.filter("__runs", is_secret)))
+    mixed = F.filter("__runs", lambda run: run["value"].rlike("[0-9]") & run["value"].rlike("[A-Za-z]"))
+    stretches = F.flatten(F.transform(mixed, lambda run: _stretches(run, table)))
+    found = F.array_sort(F.concat("__known", F.filter(stretches, apart)))
     return docs.withColumn("secrets", found).drop("__known", "__runs")

@@ -107,6 +107,27 @@ def test_secrets_are_found_where_they_stand(documents):
     assert found[3] == found[4] == found[5] == found[6] == []
 
 
+def test_random_secrets_are_found_inside_longer_runs(documents):
+    rng = random.Random(11)
+    # Made-up credentials.
+    letters = "ABCDEFGHJKMNPQRSTUVWXYZabcdefghkmnpqrstuvwxyz23456789"
+    key = lambda: "".join(rng.choices(letters, k=40))
+    names = ["identifier_name", "ordinary_words", "somewhere", "another_folder"]
+    train = [(i, f"{sentence(rng, names)} token = '{key()}'") for i in range(60)]
+    ratios = secret_scan.learn_ratios(documents(train + [(100 + i, sentence(rng, names)) for i in range(60)]))
+    path = "/".join(names * 4) + "/"
+    texts = {1: f"see {path}{key()} there", 2: f"{path}{key()}/{path}{key()}/{path}", 3: f"{path}2"}
+    found = {r["doc_id"]: r["secrets"] for r in secret_scan.find_secrets(documents(texts.items()), ratios).collect()}
+    size = len(path)
+    for text, starts in {1: [4 + size], 2: [size, 2 * size + 41], 3: []}.items():
+        assert len(found[text]) == len(starts)
+        for span, start in zip(found[text], starts):
+            assert span["kind"] == "random" and span["value"] == texts[text][span["start"] : span["stop"]]
+            # The whole secret, with at most the neighbouring word of the path on each side.
+            assert start - len("folder/") <= span["start"] <= start
+            assert start + 40 <= span["stop"] <= start + 40 + len("/identifier")
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     roots = {row["node"]: row["root"] for row in components(links).collect()}
