@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelink.llm.scratch import sample_per_class
@@ -23,7 +23,7 @@ from citelink.llm.text_blocks import mix
 from citelink.llm.workers import ship_package
 
 ORDER = 4
-# Documents of each language used for fitting; every fifth of them only sets the scores.
+# Documents of each language used for fitting; every fifth of them, if there are five, only sets the scores.
 SAMPLE_PER_LANGUAGE = 500
 UNKNOWN = "und"
 # Standard deviations above the usual cross-entropy at which a text is rejected.
@@ -193,13 +193,16 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     """Learn from docs (doc_id, text, lang) with a known language.
 
     At most per_language documents of each language are used, chosen by a hash of their
-    id. Four fifths give the counts; on the rest, the score is fitted to how often the
-    nearest language is right, and the usual cross-entropy is measured for rejection.
+    id. Four fifths of each language, and all documents of one with fewer than five, give
+    the counts; on the rest, the score is fitted to how often the nearest language is
+    right, and the usual cross-entropy is measured for rejection.
     """
     ship_package(docs.sparkSession)
     chosen = sample_per_class(docs.where("text is not null").select("doc_id", "lang"), "lang", per_language)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
-    held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    chosen = chosen.distinct().withColumn("place", F.row_number().over(order))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    held = F.col("place") % 5 == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -171,6 +171,12 @@ def test_languages_are_told_apart(spark):
         assert row["found"]["nearest"] == (row["lang"] or "und") and 0 <= row["found"]["score"] <= 1
 
 
+def test_languages_with_few_documents_are_learned(spark):
+    rows = [(i, f"{WORDS[i % 36]} {WORDS[i // 36]}", f"language {i}" if i < 40 else "common") for i in range(60)]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(model.languages) == {lang for _, _, lang in rows}
+
+
 def test_repeated_lines_stay_in_the_first_document_only(documents):
     rows = [(3, "A shared line here \nown line of three\nshort\n"), (1, "a SHARED line here\nshort\na shared line here"), (2, None), (4, ""), (5, "\ta shared line here")]
     found = {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in drop_repeated_lines(documents(rows)).collect()}
