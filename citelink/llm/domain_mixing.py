@@ -23,11 +23,20 @@ WORD_BUCKETS = 4096
 # Labelled documents of each domain that the classifier is trained on.
 SAMPLE_PER_DOMAIN = 500
 STEPS = 12
+# Bytes per word from which a text counts as written without spaces.
+UNSPACED_BYTES = 16
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words between white space, or the characters of a text written without spaces; at least one."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.split(F.btrim(text, F.lit(" \t\n\r\f")), r"\s+")
+    return F.when(F.octet_length(text) < UNSPACED_BYTES * F.size(spaced), spaced).otherwise(F.split(text, ""))
 
 
 def _word_features(docs: DataFrame) -> DataFrame:
     """Add words (array) and features (hashed word counts of length 1)."""
-    docs = docs.withColumn("__words", F.split(F.lower(F.coalesce("text", F.lit(""))), " "))
+    docs = docs.withColumn("__words", _words(F.col("text")))
     counted = HashingTF(numFeatures=WORD_BUCKETS, inputCol="__words", outputCol="__counts").transform(docs)
     return Normalizer(inputCol="__counts", outputCol="__features").transform(counted)
 
@@ -38,11 +47,11 @@ class DomainClassifier:
     model: LogisticRegressionModel | None
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
-        """Add __tokens (words of the text) and __domains (a probability for each domain)."""
+        """Add __tokens (words of the text, or characters if it has no spaces) and __domains (a probability for each domain)."""
         names = docs.columns
         if self.model is None:
             even = F.array(*[F.lit(1.0 / len(self.domains))] * len(self.domains)) if self.domains else F.array().cast("array<double>")
-            return docs.withColumn("__tokens", F.size(F.split(F.coalesce("text", F.lit("")), " "))).withColumn("__domains", even)
+            return docs.withColumn("__tokens", F.size(_words(F.col("text")))).withColumn("__domains", even)
         scored = self.model.transform(_word_features(docs))
         chances = vector_to_array(F.col("__chances")).alias("__domains")
         return scored.select(*[F.col(f"`{c}`") for c in names], F.size("__words").alias("__tokens"), chances)
@@ -156,9 +165,8 @@ def mixed_with_totals(
     names = [c for c in docs.columns if c not in ("tokens", "domains", "rate", "uses")]
     shares = [max(0.0, weights.get(d, 0.0)) for d in classifier.domains]
     shares = [s / (sum(shares) or 1) for s in shares]
-    scored = classifier.posteriors(docs.select(*[F.col(f"`{c}`") for c in names]))
-    table = written(scored.select("__tokens", "__domains"), "domain_posteriors")
-    fit = fit_prices(table, shares, least, most)
+    scored = written(classifier.posteriors(docs.select(*[F.col(f"`{c}`") for c in names])), "domain_posteriors")
+    fit = fit_prices(scored.select("__tokens", "__domains"), shares, least, most)
     domains = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), "__domains")
     scored = scored.withColumn("rate", rate(fit.prices, least, most))
     scored = scored.select(*[F.col(f"`{c}`") for c in names], F.col("__tokens").cast("long").alias("tokens"), domains.alias("domains"), "rate", uses().alias("uses"))

@@ -224,3 +224,11 @@ def test_mixing_brings_a_rare_domain_to_its_target(spark, least):
     _, totals = domain_mixing.mixed_with_totals(docs, classifier, {"one": 4, "two": 1}, least, most=3.0)
     wanted, reached = totals["two"]
     assert reached < wanted / 2
+
+
+@pytest.mark.parametrize("domains", [["one"], ["one", "two"]])
+def test_mixing_counts_words_across_lines_and_texts_without_spaces(spark, domains):
+    texts = ["ka lo mi", "\nka\nlo\t mi\n", "漢字" * 50, "", None]
+    docs = spark.createDataFrame([(i, text, domains[i % len(domains)]) for i, text in enumerate(texts)], "doc_id long, text string, domain string")
+    found = domain_mixing.mixed(docs, domain_mixing.learn_domains(docs, docs), {"one": 1, "two": 1}).collect()
+    assert {row["doc_id"]: row["tokens"] for row in found} == {0: 3, 1: 3, 2: 100, 3: 1, 4: 1}
