@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from citelink.operators import classify, cluster
 from citelink.plans import features as pf
-from citelink.plans.store import write_marker, input_fingerprint, is_committed, table_folder
+from citelink.plans.store import is_committed, table_folder, write_marker
 from citelink.plans.workspace import Workspace
 
 SEED = 1
@@ -65,7 +65,7 @@ class ModelBench:
         if name in self._models:
             return self._models[name]
         t = self.ws.tables
-        key = input_fingerprint(t.papers, t.labeled_pairs, params={"model": name, "seed": SEED})
+        key = self.ws.key(t.papers, t.labeled_pairs, model=name, seed=SEED)
         folder = table_folder(self.spark, "models", key)
         if folder in _LOADED:
             fitted = _LOADED[folder]

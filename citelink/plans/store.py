@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from citelink.config import storage_root
+from citelink.sources.paths import input_files, literal
 
 FORMAT_VERSION = "1"
 
@@ -34,16 +35,27 @@ def fingerprint(*parts) -> str:
 
 def file_versions(df: DataFrame) -> list[list]:
     """Path, length and modification time of each file behind a DataFrame; no content is read."""
-    files = df.inputFiles()
-    if not files:
-        return []
-    found = df.sparkSession.read.format("binaryFile").load(files)
-    return sorted([r["path"], r["length"], str(r["modificationTime"])] for r in found.drop("content").collect())
+    return FileVersions(df).of(df)
 
 
-def input_fingerprint(*frames: DataFrame, params=None) -> str:
+class FileVersions:
+    """Present versions of the files behind several DataFrames, found with one look at storage."""
+
+    def __init__(self, *frames: DataFrame):
+        files = sorted({path for df in frames for path in input_files(df)})
+        self._found = {}
+        if files:
+            found = frames[0].sparkSession.read.format("binaryFile").load([literal(path) for path in files])
+            self._found = {r["path"]: [r["length"], str(r["modificationTime"])] for r in found.drop("content").collect()}
+
+    def of(self, df: DataFrame) -> list[list]:
+        return sorted([path, *self._found[path]] for path in set(input_files(df)))
+
+
+def input_fingerprint(*frames: DataFrame, params=None, versions: FileVersions | None = None) -> str:
     """Fingerprint of the present versions of the files behind some DataFrames, plus parameters."""
-    return fingerprint([file_versions(df) for df in frames], params)
+    versions = versions or FileVersions(*frames)
+    return fingerprint([versions.of(df) for df in frames], params)
 
 
 def table_folder(spark: SparkSession, name: str, key: str) -> str:
@@ -52,7 +64,7 @@ def table_folder(spark: SparkSession, name: str, key: str) -> str:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.schema("key string").json(path)
+        spark.read.schema("key string").json(literal(path))
         return True
     except AnalysisException:
         return False
@@ -80,7 +92,7 @@ def write_table(spark: SparkSession, df, name: str, key: str, partitions: int |
         out = df if partitions is None else df.repartition(partitions)
         out.write.mode("overwrite").parquet(f"{folder}/data")
         write_marker(spark, f"{folder}/commit", key=key)
-    return spark.read.parquet(f"{folder}/data")
+    return spark.read.parquet(literal(f"{folder}/data"))
 
 
 class VersionedTable:
@@ -95,7 +107,7 @@ class VersionedTable:
         log = f"{self.folder}/log"
         if not _exists(self.spark, log):
             return []
-        return self.spark.read.schema("version string, note string").option("recursiveFileLookup", "true").json(log).collect()
+        return self.spark.read.schema("version string, note string").option("recursiveFileLookup", "true").json(literal(log)).collect()
 
     def committed_versions(self) -> list[int]:
         return sorted({int(r["version"]) for r in self.log()})
@@ -108,7 +120,7 @@ class VersionedTable:
         return f"{self.folder}/v{version:010d}/{part}"
 
     def read(self, version: int, part: str = "data") -> DataFrame:
-        return self.spark.read.parquet(self.path(version, part))
+        return self.spark.read.parquet(literal(self.path(version, part)))
 
     def write_part(self, version: int, part: str, df: DataFrame) -> DataFrame:
         """Write one part of a version that is not finished yet, and read it back."""

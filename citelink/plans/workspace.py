@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citelink.functions.text import DEFAULT_NUM_FEATURES
 from citelink.operators import graph, papers, text
 from citelink.plans import features as pf
-from citelink.plans.store import input_fingerprint, write_table
+from citelink.plans.store import FileVersions, input_fingerprint, write_table
 from citelink.sources.tables import Tables
 
 
@@ -26,14 +26,20 @@ class Workspace:
         self.num_features = num_features
         self.tables = Tables.load(spark, folder)
 
-    def _key(self, *frames: DataFrame, **params) -> str:
-        return input_fingerprint(*frames, params=params)
+    @cached_property
+    def _versions(self) -> FileVersions:
+        t = self.tables
+        return FileVersions(t.papers, t.citations, t.labeled_pairs, t.candidate_pairs)
+
+    def key(self, *frames: DataFrame, **params) -> str:
+        """Fingerprint of some of the input tables and parameters; storage is looked at once per workspace."""
+        return input_fingerprint(*frames, params=params, versions=self._versions)
 
     @cached_property
     def current_papers(self) -> DataFrame:
         """The latest version of every paper, all seven columns."""
         t = self.tables
-        return write_table(self.spark, lambda: papers.latest_versions(t.papers), "current_papers", self._key(t.papers))
+        return write_table(self.spark, lambda: papers.latest_versions(t.papers), "current_papers", self.key(t.papers))
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -47,7 +53,7 @@ class Workspace:
             self.spark,
             lambda: text.text_weights(self.nodes, self.num_features),
             "tfidf_weights",
-            self._key(t.papers, num_features=self.num_features),
+            self.key(t.papers, num_features=self.num_features),
         )
 
     @cached_property
@@ -58,7 +64,7 @@ class Workspace:
             self.spark,
             lambda: text.text_vectors(self.weights),
             "text_vectors",
-            self._key(t.papers, num_features=self.num_features),
+            self.key(t.papers, num_features=self.num_features),
         )
 
     @cached_property
@@ -69,19 +75,19 @@ class Workspace:
     def training_adjacency(self) -> DataFrame:
         """(id, nbr, mult, in_mult) of the training graph, written once."""
         t = self.tables
-        return write_table(self.spark, lambda: graph.adjacency(self.training_edges), "training_adjacency", self._key(t.labeled_pairs))
+        return write_table(self.spark, lambda: graph.adjacency(self.training_edges), "training_adjacency", self.key(t.labeled_pairs))
 
     @cached_property
     def training_stats(self) -> DataFrame:
         """(id, in_degree, n_distinct, n_bag) per training-graph vertex, written once."""
         t = self.tables
         return write_table(
-            self.spark, lambda: graph.vertex_stats(self.training_adjacency), "training_vertex_stats", self._key(t.labeled_pairs)
+            self.spark, lambda: graph.vertex_stats(self.training_adjacency), "training_vertex_stats", self.key(t.labeled_pairs)
         )
 
     def _stage(self, name: str, build) -> DataFrame:
         t = self.tables
-        key = self._key(t.papers, t.labeled_pairs, t.candidate_pairs, t.citations, stage=name)
+        key = self.key(t.papers, t.labeled_pairs, t.candidate_pairs, t.citations, stage=name)
         return write_table(self.spark, build, "stage", key)
 
     @cached_property
@@ -111,7 +117,7 @@ class Workspace:
             self.spark,
             lambda: pf.pair_features(self.training_rows, self.context, name="training"),
             "training_features",
-            self._key(t.papers, t.labeled_pairs, num_features=self.num_features),
+            self.key(t.papers, t.labeled_pairs, num_features=self.num_features),
         )
 
     @cached_property
@@ -121,7 +127,7 @@ class Workspace:
             self.spark,
             lambda: pf.pair_features(self.candidate_rows, self.context, name="candidate"),
             "candidate_features",
-            self._key(t.papers, t.labeled_pairs, t.candidate_pairs, t.citations, num_features=self.num_features),
+            self.key(t.papers, t.labeled_pairs, t.candidate_pairs, t.citations, num_features=self.num_features),
         )
 
     def feature_table(
@@ -132,5 +138,5 @@ class Workspace:
             self.spark,
             lambda: pf.pair_features(pair_rows, ctx or self.context, name=pair_set, **options),
             name,
-            self._key(*frames, num_features=self.num_features, **options),
+            self.key(*frames, num_features=self.num_features, **options),
         )

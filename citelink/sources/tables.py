@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from citelink import schemas
+from citelink.sources.paths import literal
 
 
 def _read(spark: SparkSession, path, schema) -> DataFrame:
     """Read one path, or a list of paths, with a declared schema."""
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*[literal(p) for p in paths])
 
 
 def read_papers(spark: SparkSession, path: str) -> DataFrame:

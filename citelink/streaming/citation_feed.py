@@ -50,6 +50,7 @@ from citelink import schemas
 from citelink.functions.time import utc_month_start
 from citelink.operators.citations import distinct_citations, merge_edge_rows
 from citelink.plans.store import VersionedTable, file_versions, fingerprint, table_folder
+from citelink.sources.paths import input_files, literal
 
 EDGES = T.StructType([
     T.StructField("citing_id", T.LongType()),
@@ -234,7 +235,7 @@ def _generation(spark: SparkSession, key: str, source: str, file_glob: str | Non
     removed, a new stream starts over the files as they are now.
     """
     reader = spark.read.schema(schemas.CITATIONS)
-    files = file_versions((reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(source))
+    files = file_versions((reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(literal(source)))
     seen = VersionedTable(spark, "citation_stream_files", key)
     log = sorted(seen.log(), key=lambda r: int(r["version"]))
     known = json.loads(log[-1]["note"]) if log else {"generation": 0, "files": []}
@@ -268,7 +269,7 @@ def run_feed_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        state.stream(reader.parquet(source))
+        state.stream(reader.parquet(literal(source)))
         .writeStream.outputMode("update")
         .foreachBatch(state.apply_batch)
         .option("checkpointLocation", table_folder(spark, "citation_stream_progress", f"{key}-{edge_state}"))
@@ -287,7 +288,7 @@ def feed_source(spark: SparkSession, folder: str, name: str = "citations.parquet
     by its name.
     """
     path = f"{folder.rstrip('/')}/{name}"
-    files = spark.read.schema(schemas.CITATIONS).parquet(path).inputFiles()
+    files = input_files(spark.read.schema(schemas.CITATIONS).parquet(literal(path)))
     single = len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
     return (folder, name) if single else (path, None)
 

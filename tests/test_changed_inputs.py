@@ -37,6 +37,14 @@ def test_replaced_inputs_are_read_again(spark, scratch_dir):
             assert [row[1] for row in degrees] == [citations]
 
 
+def test_folder_names_may_hold_spaces_and_patterns(spark, scratch_dir):
+    folder = f"{scratch_dir}/a b [1] 50%"
+    write_tables(spark, folder, 4, 3)
+    assert graph_jobs.current_papers(spark, folder).count() == 4
+    assert graph_jobs.distinct_citations(spark, folder).count() == 3
+    assert [row[1] for row in citation_stream_in_degrees(spark, folder).collect()] == [3]
+
+
 @pytest.mark.parametrize("line_break", ["\r", "\r\n", "\n"])
 def test_paper_fields_keep_line_breaks(spark, scratch_dir, line_break):
     text = f'1,2000,"a{line_break}b",X,J,t\n2,2001,c,Y,J,t\n3,2002,d,Z,J,t\n'
