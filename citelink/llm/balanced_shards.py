@@ -55,16 +55,16 @@ def even_shards(rows: DataFrame, link: str, shards: int, key: str = "doc_id") ->
     sizes allow; a group larger than a shard is spread. Null links count as one group.
     Repeated rows are placed one by one. Columns named shard or slot are replaced.
     """
-    rows = rows.drop("shard", "slot").withColumn("origin", F.pmod(F.xxhash64(key, F.lit(7)), F.lit(shards)).cast("int"))
+    rows = rows.drop("shard", "slot").withColumn("__origin", F.pmod(F.xxhash64(key, F.lit(7)), F.lit(shards)).cast("int"))
     rows = rows.withColumn("__link", F.coalesce(F.xxhash64(link), F.lit(0)))
     total = rows.count()
-    pieces = rows.groupBy(F.col("__link").alias("link"), "origin").agg(F.count("*").alias("n"))
+    pieces = rows.groupBy(F.col("__link").alias("link"), F.col("__origin").alias("origin")).agg(F.count("*").alias("n"))
     linked = pieces.groupBy("link").agg(F.sum("n").alias("all")).where(F.col("all") > 1)
     pieces = pieces.join(linked, "link", "left_semi").select("link", "origin", F.col("origin").alias("shard"), "n")
     pieces = _propagated(written(pieces, "shard_pieces"), -(-total // shards))
 
-    wished = pieces.select(F.col("link").alias("__link"), "origin", F.col("shard").alias("__wish"))
-    placed = rows.join(wished, ["__link", "origin"], "left").withColumn("__wish", F.coalesce("__wish", F.lit(-1)))
+    wished = pieces.select(F.col("link").alias("__link"), F.col("origin").alias("__origin"), F.col("shard").alias("__wish"))
+    placed = rows.join(wished, ["__link", "__origin"], "left").withColumn("__wish", F.coalesce("__wish", F.lit(-1)))
     # Neighbours in this order share a group, so a full shard turns away few groups.
     part = F.pmod(F.shiftright("__link", 8), F.lit(PARTS)) * 8 + F.pmod(F.xxhash64(key, F.lit(11)), F.lit(8))
     placed = written(_numbered(placed, "__wish", part, "__place", "__link", key), "shard_places")
@@ -86,5 +86,5 @@ def even_shards(rows: DataFrame, link: str, shards: int, key: str = "doc_id") ->
     offer = F.filter(offers, lambda o: (F.col("__place") >= o["first"]) & (F.col("__place") < o["after"]))[0]
     filled = others.withColumn("__offer", offer).withColumn("shard", F.col("__offer.shard"))
     filled = filled.withColumn("slot", F.col("__offer.used") + F.col("__place") - F.col("__offer.first"))
-    names = [c for c in rows.columns if c not in ("origin", "__link")] + ["shard", "slot"]
-    return settled.select(names).union(filled.select(names))
+    names = [F.col(f"`{c}`") for c in rows.columns if c not in ("__origin", "__link")] + ["shard", "slot"]
+    return settled.select(*names).union(filled.select(*names))

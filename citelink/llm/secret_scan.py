@@ -41,6 +41,11 @@ LEAST_RATIO = 12.0
 # Pairs that a character's overall share counts for.
 PRIOR = 20.0
 
+# Characters beside a stretch that are first searched for the end of its word.
+NEAR = 64
+# Neighbouring pairs of characters whose stretches are gathered at a time.
+PART = 500
+
 _SPAN = "struct<start:int,stop:int,place:int,kind:string,value:string>"
 
 
@@ -74,12 +79,21 @@ def known_secrets(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
+def _numbers(value: Column) -> Column:
+    """The place in the alphabet of each character of a string, from 1; 0 for others."""
+    return F.transform(F.split(value, ""), lambda c: F.when(c != "", F.instr(F.lit(CHARACTERS), c)).otherwise(0))
+
+
+def _pairs(value: Column, pair) -> Column:
+    """pair(a, b) of each two neighbouring characters; the string is cut into characters once."""
+    size = F.greatest(F.length(value) - 1, F.lit(0))
+    return F.zip_with(F.slice(_numbers(value), F.lit(1), size), F.slice(_numbers(value), F.lit(2), size), pair)
+
+
 def _pair_counts(values: DataFrame) -> dict[tuple[int, int], int]:
     """How often each character of the alphabet follows another one, in a column named value."""
-    at = F.explode(F.sequence(F.lit(1), F.length("value") - 1))
-    pairs = values.where(F.length("value") > 1).select("value", at.alias("at"))
-    number = lambda shift: F.instr(F.lit(CHARACTERS), F.substring("value", F.col("at") + shift, F.lit(1)))
-    counts = pairs.select(number(0).alias("a"), number(1).alias("b")).where("a > 0 and b > 0").groupBy("a", "b").count()
+    pairs = values.select(F.explode(_pairs(F.col("value"), lambda a, b: F.struct(a.alias("a"), b.alias("b")))).alias("pair"))
+    counts = pairs.select("pair.*").where("a > 0 and b > 0").groupBy("a", "b").count()
     return {(row["a"], row["b"]): row["count"] for row in counts.collect()}
 
 
@@ -127,8 +141,7 @@ def _stretches(run: Column, ratios: Column) -> Column:
     digits, so that no end of a secret is left out.
     """
     value = run["value"]
-    number = lambda at: F.instr(F.lit(CHARACTERS), F.substring(value, at, F.lit(1)))
-    pair = lambda at: F.element_at(ratios, ((number(at) - 1) * len(CHARACTERS) + number(at + 1)).cast("int"))
+    pair = lambda a, b: F.element_at(ratios, ((a - 1) * len(CHARACTERS) + b).cast("int"))
 
     def state(at: Column, total: Column, best: Column, start: Column, stop: Column, found: Column) -> Column:
         return F.struct(at.alias("at"), total.alias("total"), best.alias("best"), start.alias("start"), stop.alias("stop"), found.alias("found"))
@@ -147,9 +160,14 @@ def _stretches(run: Column, ratios: Column) -> Column:
         )
 
     def widened(stretch: Column) -> Column:
+        start, stop, near = stretch["start"], stretch["stop"], F.lit(NEAR)
         word = lambda text: F.length(F.regexp_extract(text, "^[A-Za-z0-9]*", 0))
-        start = stretch["start"] - word(F.reverse(F.substring(value, F.lit(1), stretch["start"])))
-        stop = stretch["stop"] + word(F.substring(value, stretch["stop"] + 1, F.length(value)))
+        # Nearly all words end within a few characters; the rest of a long run is only read for others.
+        left = word(F.reverse(F.substring(value, F.greatest(start - near, F.lit(0)) + 1, F.least(start, near))))
+        left = F.when(left < NEAR, left).otherwise(word(F.reverse(F.substring(value, F.lit(1), start))))
+        right = word(F.substring(value, stop + 1, near))
+        right = F.when(right < NEAR, right).otherwise(word(F.substring(value, stop + 1, F.length(value))))
+        start, stop = start - left, stop + right
         return F.struct(
             (run["start"] + start).alias("start"), (run["start"] + stop).alias("stop"), run["place"].alias("place"), run["kind"].alias("kind"),
             F.substring(value, start + 1, stop - start).alias("value"),
@@ -157,8 +175,19 @@ def _stretches(run: Column, ratios: Column) -> Column:
 
     none = F.array().cast("array<struct<start:int,stop:int>>")
     first = state(F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0), F.lit(0), none)
-    steps = F.transform(F.sequence(F.lit(1), F.length(value) - 1), pair)
-    return F.array_distinct(F.transform(F.aggregate(steps, first, step, closed), widened))
+
+    def part(s: Column, steps: Column) -> Column:
+        """Spark copies the state at each step, so what was found before these steps is kept apart."""
+        start = state(s["at"], s["total"], s["best"], s["start"], s["stop"], none)
+        joined = lambda t: state(t["at"], t["total"], t["best"], t["start"], t["stop"], F.concat(s["found"], t["found"]))
+        return F.aggregate(steps, start, step, joined)
+
+    cut = lambda steps: F.transform(F.sequence(F.lit(1), F.size(steps), F.lit(PART)), lambda at: F.slice(steps, at, PART))
+    parts = F.transform(F.array(_pairs(value, pair)), cut)[0]
+    spans = F.transform(F.aggregate(parts, first, part, closed), widened)
+    # Stretches of one word are neighbours and come out equal.
+    new = lambda all: F.filter(all, lambda span, at: (at == 0) | (F.get(all, at - 1)["start"] != span["start"]) | (F.get(all, at - 1)["stop"] != span["stop"]))
+    return F.transform(F.array(spans), new)[0]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -172,12 +201,13 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
     text = F.coalesce("text", F.lit(""))
     runs = _spans(text, RANDOM, len(KNOWN_FORMS), RANDOM_PATTERN, 0, RANDOM_LEAST, RANDOM_PATTERN)
-    docs = docs.drop("secrets").withColumn("__known", known_secrets(text)).withColumn("__runs", runs)
 
-    def apart(span: Column) -> Column:
-        return ~F.exists("__known", lambda known: (known["start"] < span["stop"]) & (span["start"] < known["stop"]))
+    def found(known: Column, runs: Column) -> Column:
+        mixed = F.filter(runs, lambda run: run["value"].rlike("[0-9]") & run["value"].rlike("[A-Za-z]"))
+        stretches = F.flatten(F.transform(mixed, lambda run: _stretches(run, table)))
+        apart = lambda span: ~F.exists(known, lambda other: (other["start"] < span["stop"]) & (span["start"] < other["stop"]))
+        return F.array_sort(F.concat(known, F.filter(stretches, apart)))
 
-    mixed = F.filter("__runs", lambda run: run["value"].rlike("[0-9]") & run["value"].rlike("[A-Za-z]"))
-    stretches = F.flatten(F.transform(mixed, lambda run: _stretches(run, table)))
-    found = F.array_sort(F.concat("__known", F.filter(stretches, apart)))
-    return docs.withColumn("secrets", found).drop("__known", "__runs")
+    # As the one element of an array, both lists are made once for a text, not for each span.
+    lists = F.array(F.struct(known_secrets(text).alias("known"), runs.alias("runs")))
+    return docs.drop("secrets").withColumn("secrets", F.transform(lists, lambda both: found(both["known"], both["runs"]))[0])

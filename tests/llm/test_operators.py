@@ -91,6 +91,24 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(vectors.where("id < 0"), F.lit(True), 3).count() == 0
 
 
+@pytest.mark.parametrize("largest", [10**8, 9 * 10**17])
+def test_top_k_of_large_values_equals_brute_force(spark, largest):
+    matrix = np.random.default_rng(5).integers(-largest, largest, (120, 8)).astype(object)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(matrix.tolist())], "id long, vector array<long>")
+    expected = set()
+    for query in range(0, 120, 20):
+        best = sorted((-(matrix[query] @ matrix[i]), i) for i in range(120) if i != query)[:5]
+        expected |= {(query, place + 1, i, max(-(2**63), min(-score, 2**63 - 1))) for place, (score, i) in enumerate(best)}
+    assert {tuple(row) for row in top_k(vectors, F.col("id") % 20 == 0, 5).collect()} == expected
+
+
+def test_shards_keep_all_columns(documents):
+    docs = documents([(1, "a"), (2, "a"), (3, None)]).withColumn("origin", F.lit("web")).withColumn("a.b", F.lit(1))
+    placed = even_shards(docs, "text", 2)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert {row["origin"] for row in placed.collect()} == {"web"}
+
+
 def test_secrets_are_found_where_they_stand(documents):
     rng = random.Random(5)
     # Made-up credentials.
