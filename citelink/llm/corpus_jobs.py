@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from citelink.llm import byte_bpe, domain_mixing, language_id, toxicity
 from citelink.llm.balanced_shards import even_shards
+from citelink.llm.collocations import collocations
 from citelink.llm.kdtree_search import top_k
 from citelink.llm.line_dedup import drop_repeated_lines
 from citelink.llm.minhash_dedup import near_duplicates
+from citelink.llm.repeated_spans import drop_repeated_spans
 from citelink.llm.secret_scan import KNOWN_FORMS, find_secrets, learn_ratios
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -122,3 +124,14 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", "text", "lang")
     classifier = domain_mixing.learn_domains(docs, docs.select("doc_id", F.col("lang").alias("domain")))
     return domain_mixing.mixed(docs.select("doc_id", "text"), classifier, LANGUAGE_WEIGHTS).drop("text")
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document before and after passages of earlier documents are removed."""
+    docs = drop_repeated_spans(read_documents(spark, folder).select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations(read_documents(spark, folder))
