@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from citelink.llm.text_blocks import text_blocks
-from citelink.llm.workers import ship_package
+from citelink.llm.workers import map_rows, ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -249,7 +249,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", decoded:
                     start, filled, columns = i + 1, 0, [[] for _ in added]
             yield output(batch.slice(start), columns)
 
-    return source.mapInArrow(run, schema)
+    return map_rows(source, run, schema)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
@@ -264,4 +264,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", deco
             texts = [None if ids is None else shared.value.decode(np.frombuffer(ids, "<u4").astype(np.int64)) for ids in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, decoded])
 
-    return source.mapInArrow(run, StructType([*source.schema.fields]).add(decoded, BinaryType()))
+    return map_rows(source, run, StructType([*source.schema.fields]).add(decoded, BinaryType()))

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructType
 
 from citelink.llm.scratch import broadcast_below, written
 from citelink.llm.text_blocks import WHITE, Block, StretchHasher, text_blocks
-from citelink.llm.workers import ship_package
+from citelink.llm.workers import map_rows, ship_package
 
 # Shorter lines are never removed.
 KEY_CHARS = 10
@@ -218,4 +218,4 @@ def drop_repeated_lines(docs: DataFrame, key_chars: int = KEY_CHARS) -> DataFram
 
     names = docs.columns
     schema = StructType([*docs.schema.fields]).add("n_lines", LongType()).add("n_dropped", LongType())
-    return joined.mapInArrow(run, schema)
+    return map_rows(joined, run, schema)

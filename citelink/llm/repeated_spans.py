@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StructType
 from citelink.llm.scratch import broadcast_below, written
 from citelink.llm.text_blocks import Block, StretchHasher, text_blocks, words
 from citelink.llm.word_grams import gram_hashes, hash_filter, may_hold
-from citelink.llm.workers import ship_package
+from citelink.llm.workers import map_rows, ship_package
 
 SPAN_WORDS = 13
 
@@ -187,4 +187,4 @@ def drop_repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(i) for i, c in enumerate(names)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*names, "n_words", "n_removed"])
 
-    return joined.mapInArrow(run, StructType([*docs.schema.fields]).add("n_words", LongType()).add("n_removed", LongType()))
+    return map_rows(joined, run, StructType([*docs.schema.fields]).add("n_words", LongType()).add("n_removed", LongType()))

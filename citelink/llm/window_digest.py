@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from citelink.llm.text_blocks import Block, StretchHasher, text_blocks
-from citelink.llm.workers import ship_package
+from citelink.llm.workers import map_rows, ship_package
 
 WINDOW = 64
 LEVELS = 1000
@@ -153,7 +153,7 @@ def add_fingerprints(docs: DataFrame, counts: np.ndarray, text: str = "text", na
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(found, pa.string())], [*names, name])
 
     schema = StructType([docs.schema[c] for c in names]).add(name, StringType())
-    return docs.select(*[F.col(f"`{c}`") for c in docs.columns]).mapInArrow(run, schema)
+    return map_rows(docs.select(*[F.col(f"`{c}`") for c in docs.columns]), run, schema)
 
 
 def likeness(left: str, right: str) -> float:
