@@ -6,11 +6,11 @@ a text is a walk over these edges.
 1. Each run of words is tagged with the least hash of the shorter runs in it. Equal runs
    have equal tags and neighbours mostly share one, so a few tags a text suffice to find
    the stretches that other documents may repeat. Only these enter the graph.
-2. A join links each edge to its only successor, if it is also that one's only
-   predecessor. Edges without such a link start a path; all texts that enter a path follow
-   it to its end, so a path stands for all of its edges.
-3. Texts are cut at the starts of paths. The digests of the words of each piece, with its
-   document and place, confirm the repeats and tell which document has a piece first.
+2. An edge branches if its neighbours differ from one place to another. Between branching
+   edges all texts follow the same path, so a path stands for all of its edges, and texts
+   are cut into whole paths.
+3. The digest of a path's words, joined with its first document, confirms the repeats;
+   document and place tell which words go.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from citelink.llm.scratch import broadcast_below, written
-from citelink.llm.text_blocks import Block, StretchHasher, text_blocks, words
+from citelink.llm.scratch import written
+from citelink.llm.text_blocks import Block, StretchHasher, mix, text_blocks, words
 from citelink.llm.word_grams import gram_hashes, hash_filter, may_hold
 from citelink.llm.workers import map_rows, ship_package
 
@@ -62,16 +62,17 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 
 def _tags(docs: DataFrame, span: int) -> DataFrame:
+    """The tags of each text, each once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 walk = _walk(block, span)
                 tags, doc = walk.tags[walk.whole], walk.doc[walk.whole]
-                new = np.append(True, (tags[1:] != tags[:-1]) | (doc[1:] != doc[:-1]))[: len(tags)]
-                ids = batch.column("doc_id").take(pa.array(doc[new] + block.start))
-                yield pa.RecordBatch.from_arrays([_longs(tags[new]), ids], ["tag", "doc_id"])
+                _, first = np.unique(mix(tags + doc.astype(np.uint64)), return_index=True)
+                yield pa.RecordBatch.from_arrays([_longs(tags[first])], ["tag"])
 
-    return docs.mapInArrow(run, f"tag long, doc_id {docs.schema['doc_id'].dataType.simpleString()}")
+    return docs.select("text").mapInArrow(run, "tag long")
 
 
 def _followed(walk: Walk, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +83,8 @@ def _followed(walk: Walk, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return inside, follows
 
 
-def _links(docs: DataFrame, span: int, shared_tags) -> DataFrame:
-    """Each edge with the edges before and after it in a text; 0 where there is none."""
+def _neighbours(docs: DataFrame, span: int, shared_tags) -> DataFrame:
+    """Each edge with a hash of the edges before and after it in a text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,12 +94,13 @@ def _links(docs: DataFrame, span: int, shared_tags) -> DataFrame:
                 before, after = np.zeros((2, len(inside)), np.uint64)
                 at = np.flatnonzero(follows)
                 before[at], after[at - 1] = walk.edges[at - 1], walk.edges[at]
-                yield pa.RecordBatch.from_arrays([_longs(x[inside]) for x in (walk.edges, before, after)], ["edge", "before", "after"])
+                both = mix(before * np.uint64(3) + mix(after))
+                yield pa.RecordBatch.from_arrays([_longs(walk.edges[inside]), _longs(both[inside])], ["edge", "neighbours"])
 
-    return docs.mapInArrow(run, "edge long, before long, after long")
+    return docs.select("text").mapInArrow(run, "edge long, neighbours long")
 
 
-def _pieces(docs: DataFrame, span: int, shared_tags, shared_starts) -> DataFrame:
+def _pieces(docs: DataFrame, span: int, shared_tags, shared_branches) -> DataFrame:
     """(piece, doc_id, version, start, stop) of all path pieces in all texts, in words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +108,8 @@ def _pieces(docs: DataFrame, span: int, shared_tags, shared_starts) -> DataFrame
             for block in text_blocks(batch.column("text")):
                 walk = _walk(block, span)
                 inside, follows = _followed(walk, shared_tags.value)
-                opens = inside & (~follows | may_hold(shared_starts.value, walk.edges))
+                branches = inside & may_hold(shared_branches.value, walk.edges)
+                opens = inside & (~follows | branches | np.append(False, branches[:-1])[: len(branches)])
                 first = np.flatnonzero(opens)
                 # A piece ends where the next one opens or where the edges end.
                 breaks = np.flatnonzero(opens | ~inside)
@@ -135,16 +138,12 @@ def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
     ship_package(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     docs = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("version"))
-    tags = _tags(docs, span).groupBy("tag").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared_tags = context.broadcast(hash_filter(written(tags.where("first != last").select("tag"), "shared_tags")))
-
-    ends = [F.min("before").alias("before"), F.max("before").alias("before_too"), F.min("after").alias("after"), F.max("after").alias("after_too")]
-    edges = written(_links(docs, span, shared_tags).groupBy("edge").agg(*ends), "span_edges")
-    sole = edges.where("after = after_too and after != 0").select(F.col("edge").alias("previous"))
-    starts = edges.join(sole, (F.col("before") == F.col("previous")) & (F.col("before") == F.col("before_too")), "left_anti")
-    shared_starts = context.broadcast(hash_filter(written(starts.select("edge"), "path_starts")))
+    tags = _tags(docs, span).groupBy("tag").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared_tags = context.broadcast(hash_filter(written(tags.select("tag"), "shared_tags")))
+    edges = _neighbours(docs, span, shared_tags).groupBy("edge").agg(F.min("neighbours").alias("least"), F.max("neighbours").alias("most"))
+    shared_branches = context.broadcast(hash_filter(written(edges.where("least != most").select("edge"), "branching_edges")))
 
-    pieces = written(_pieces(docs, span, shared_tags, shared_starts), "path_pieces")
+    pieces = written(_pieces(docs, span, shared_tags, shared_branches), "path_pieces")
     firsts = pieces.groupBy("piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
     firsts = written(firsts.select("piece", "first"), "first_pieces")
     return pieces.join(firsts, "piece").where("doc_id > first").select("doc_id", "version", "start", "stop")
@@ -166,8 +165,7 @@ def drop_repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
     spans = repeated_spans(docs, span).distinct()
     spans = spans.groupBy("doc_id", F.col("version").alias("__version"))
     spans = written(spans.agg(F.collect_list(F.struct("start", "stop")).alias("__spans")), "repeated_spans")
-    cells = spans.agg(2 * F.sum(F.size("__spans")) + 2 * F.count("*")).first()[0] or 0
-    joined = docs.withColumn("__version", F.xxhash64("text")).join(broadcast_below(spans, cells), ["doc_id", "__version"], "left")
+    joined = docs.withColumn("__version", F.xxhash64("text")).join(spans, ["doc_id", "__version"], "left")
     joined = joined.select(*[F.col(f"`{c}`") for c in docs.columns], "__spans")
     names = docs.columns
 
