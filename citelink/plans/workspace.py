@@ -35,6 +35,10 @@ class Workspace:
         """Fingerprint of some of the input tables and parameters; storage is looked at once per workspace."""
         return input_fingerprint(*frames, params=params, versions=self._versions)
 
+    def writer(self, job: str, *frames: DataFrame):
+        """A function (name, df) that writes an intermediate table of a job over some input tables, once."""
+        return lambda name, df: write_table(self.spark, df, f"{job}_{name}", self.key(*frames))
+
     @cached_property
     def current_papers(self) -> DataFrame:
         """The latest version of every paper, all seven columns."""
