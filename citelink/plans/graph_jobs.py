@@ -6,13 +6,12 @@ Parquet, and returns a DataFrame.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
 from citelink.operators import citations as cite
 from citelink.operators import graph, pairs, papers
-from citelink.plans.store import VersionedTable, file_versions, fingerprint
+from citelink.plans.merged import merge_new_files
+from citelink.plans.store import file_versions
 from citelink.plans.workspace import Workspace
 from citelink.sources.tables import Tables, read_citations
 
@@ -77,24 +76,17 @@ def distinct_citations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_feed_files(spark: SparkSession, feed_path: str) -> DataFrame:
-    """Upsert the not yet merged files of the feed at feed_path into its edge table.
-
-    If a merged file has changed or gone since, the table is built anew from the present files.
-    """
-    table = VersionedTable(spark, "distinct_citations", fingerprint("feed", feed_path))
-    log = sorted(table.log(), key=lambda r: int(r["version"]))
-    latest = int(log[-1]["version"]) if log else None
-    merged = json.loads(log[-1]["note"]) if log else []
-    files = file_versions(read_citations(spark, feed_path))
-    stale = any(f not in files for f in merged)
-    new_files = [path for path, *version in files if stale or [path, *version] not in merged]
-    if new_files or stale:
-        batch = cite.distinct_citations(read_citations(spark, new_files or feed_path))
-        merged_table = batch if latest is None or stale else cite.merge_edge_rows(table.read(latest), batch)
-        version = 0 if latest is None else latest + 1
-        table.commit(version, {"data": merged_table}, note=json.dumps(files))
-        latest = version
-    return table.read(latest)
+    """Upsert the not yet merged files of the feed at feed_path into its edge table."""
+    return merge_new_files(
+        spark,
+        "distinct_citations",
+        feed_path,
+        file_versions(read_citations(spark, feed_path)),
+        read=read_citations,
+        reduce=cite.distinct_citations,
+        merge=cite.merge_edge_rows,
+        keys=["citing_id", "cited_id"],
+    )
 
 
 def reciprocal_citations(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +112,7 @@ def top_cited_papers(spark: SparkSession, folder: str, k: int = 100) -> DataFram
 
 
 def current_papers(spark: SparkSession, folder: str) -> DataFrame:
-    """The current paper table: latest version per paper, written once."""
+    """The current paper table: the latest version of each paper, upserted with newly delivered files."""
     return Workspace(spark, folder).current_papers
 
 

@@ -1,8 +1,8 @@
 """Shared, written intermediate tables of one dataset folder.
 
-The current paper table, the TF-IDF rows and the two feature tables are each
-written once per fingerprint of their input files and parameters, then read
-back. Jobs that need them share one copy, a restarted job reuses finished
+The TF-IDF rows and the two feature tables are each written once per
+fingerprint of their input files and parameters, then read back; the current
+paper table is upserted with the files that are new. Jobs that need them share one copy, a restarted job reuses finished
 tables, and the lineage of later stages starts at files in shared storage.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from citelink.functions.text import DEFAULT_NUM_FEATURES
 from citelink.operators import graph, papers, text
 from citelink.plans import features as pf
+from citelink.plans.merged import merge_new_files
 from citelink.plans.store import FileVersions, input_fingerprint, write_table
-from citelink.sources.tables import Tables
+from citelink.sources.tables import Tables, read_papers
 
 
 class Workspace:
@@ -41,9 +42,17 @@ class Workspace:
 
     @cached_property
     def current_papers(self) -> DataFrame:
-        """The latest version of every paper, all seven columns."""
-        t = self.tables
-        return write_table(self.spark, lambda: papers.latest_versions(t.papers), "current_papers", self.key(t.papers))
+        """The latest version of every paper, all seven columns; newly delivered files are merged in."""
+        return merge_new_files(
+            self.spark,
+            "current_papers",
+            f"{self.folder.rstrip('/')}/papers.parquet",
+            self._versions.of(self.tables.papers),
+            read=read_papers,
+            reduce=papers.latest_versions,
+            merge=papers.upsert_papers,
+            keys=["paper_id"],
+        )
 
     @cached_property
     def nodes(self) -> DataFrame:

@@ -16,7 +16,7 @@ def _read(spark: SparkSession, path, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[literal(p) for p in paths])
 
 
-def read_papers(spark: SparkSession, path: str) -> DataFrame:
+def read_papers(spark: SparkSession, path) -> DataFrame:
     """Paper metadata, one row per delivered version."""
     return _read(spark, path, schemas.PAPERS)
 
