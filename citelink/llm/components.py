@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelink.llm.scratch import written
+from citelink.llm.scratch import join_on_common_key, written
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     both = links.union(links.select("b", "a")).toDF("u", "v")
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return join_on_common_key(both.where("v > u"), smallest, "u", "smallest").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(smallest.select("a", F.col("m").alias("b")))
+    # A node's smallest neighbour keeps its link to the node, all others get one to that neighbour.
+    both = join_on_common_key(links, smallest, "a", "smallest")
+    return both.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:

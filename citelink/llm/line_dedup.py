@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from citelink.llm.scratch import broadcast_below, written
+from citelink.llm.scratch import broadcast_below, join_on_common_key, written
 from citelink.llm.text_blocks import WHITE, Block, StretchHasher, text_blocks
 from citelink.llm.workers import map_rows, ship_package
 
@@ -198,7 +198,7 @@ def drop_repeated_lines(docs: DataFrame, key_chars: int = KEY_CHARS) -> DataFram
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")])
     suspects = written(_suspects(docs, key_chars), "suspect_lines")
     firsts = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
-    later = suspects.join(firsts, "key").where("doc_id != first")
+    later = join_on_common_key(suspects, firsts, "key", "first_lines").where("doc_id != first")
     # One list per document, of its own distinct lines.
     gone = written(later.groupBy("doc_id").agg(F.collect_list("key").alias("__gone")), "repeated_lines")
     keys = gone.agg(F.sum(F.size("__gone")) + F.count("*")).first()[0] or 0

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from citelink.llm.components import components
 from citelink.llm.one_permutation import band_keys, signatures
-from citelink.llm.scratch import broadcast_below, written
+from citelink.llm.scratch import broadcast_below, join_on_common_key, written
 from citelink.llm.shingles import shingle_sets
 from citelink.llm.text_blocks import text_blocks
 from citelink.llm.workers import ship_package
@@ -145,7 +145,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     centres = buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("members")).where("members > 1")
-    stars = buckets.join(centres, "bucket").where("node != centre").select("centre", "node").distinct()
+    stars = join_on_common_key(buckets, centres, "bucket", "centres").where("node != centre").select("centre", "node").distinct()
     stars = written(stars, "stars")
 
     ends = stars.select("node").union(stars.select("centre")).distinct()
@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     split = split.where("low != high and members > 2").select("centre", F.ceil(F.col("members") / STAR_BLOCK).alias("blocks"))
     own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = (
-        members.join(split, "centre")
+        join_on_common_key(members, split, "centre", "split_stars")
         .select("centre", "node", "root", own.alias("own"), other.alias("other"))
         .select("centre", "node", "root", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
         .join(sets, "node")

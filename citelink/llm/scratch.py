@@ -32,6 +32,16 @@ def broadcast_below(table: DataFrame, cells: int | None = None, limit: int = 4_0
     return F.broadcast(table) if cells <= limit else table
 
 
+def join_on_common_key(rows: DataFrame, summary: DataFrame, key: str, name: str) -> DataFrame:
+    """Inner join of rows with a summary that has one row per key, where one key may hold most rows.
+
+    A summary computed in the same stage as the join would bind all rows of a key to one
+    task. It is written first, so that it can be broadcast if it is small, and otherwise
+    adaptive execution can split the rows of a common key over tasks.
+    """
+    return rows.join(broadcast_below(written(summary, name)), key)
+
+
 def sample_per_class(rows: DataFrame, label: str, most: int, key: str = "doc_id") -> DataFrame:
     """Distinct (key, label) of at most `most` keys of each label, the same ones in every run.
 

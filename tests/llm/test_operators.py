@@ -152,6 +152,19 @@ def test_components_of_a_long_chain(spark):
     assert all(roots[i] == 0 for i in range(1, 41)) and roots[101] == 100
 
 
+def test_components_around_a_much_linked_node(spark):
+    rng = random.Random(10)
+    links = [(5, i) for i in range(400, 900)] + [(rng.randrange(1000, 1400), rng.randrange(1000, 1400)) for _ in range(250)] + [(899, 3)]
+    root, before = {i: i for link in links for i in link}, None
+    while root != before:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = {row["node"]: row["root"] for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    linked = {i for a, b in links if a != b for i in (a, b)}
+    assert {i: found.get(i, i) for i in linked} == {i: root[i] for i in linked}
+
+
 def test_near_duplicates_equal_brute_force(documents):
     rng = random.Random(6)
     rows = [(0, ""), (1, None), (2, "one two"), (3, "One TWO"), (4, LONG), (5, " \n")]
@@ -201,6 +214,26 @@ def test_repeated_lines_stay_in_the_first_document_only(documents):
     assert found == {3: ("own line of three\nshort\n", 4, 1), 1: (rows[1][1], 3, 0), 2: (None, 1, 0), 4: ("", 1, 0), 5: ("", 1, 1)}
 
 
+def test_repeated_lines_equal_brute_force(documents):
+    rng = random.Random(11)
+    pool = [sentence(rng, WORDS, rng.choice([1, 2, 6])) for _ in range(60)] + ["", "ten chars!", "nine char"]
+    rows = []
+    for i in rng.sample(range(1000), 150):
+        lines = [rng.choice(["", " ", "\t"]) + rng.choice([str.upper, str])(rng.choice(pool)) for _ in range(rng.randrange(6))]
+        rows.append((i, "\n".join([*lines, "The same licence everywhere", f"only in document {i}"])))
+    holders = defaultdict(set)
+    for i, text in rows:
+        for line in text.split("\n"):
+            holders[line.strip().lower()].add(i)
+    expected = {}
+    for i, text in rows:
+        lines = text.split("\n")
+        kept = [line for line in lines if len(line.strip()) < 10 or i == min(holders[line.strip().lower()])]
+        expected[i] = ("\n".join(kept), len(lines), len(lines) - len(kept))
+    found = drop_repeated_lines(documents(rows)).collect()
+    assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in found} == expected
+
+
 def test_severity_rises_with_the_grade(documents, spark):
     rng = random.Random(8)
     # Made-up stand-ins for insults.
