@@ -54,12 +54,16 @@ def point_in_time_features(citations: DataFrame, write: Callable[[str, DataFrame
     for end in ("s", "t"):
         both = both.join(degrees.select(F.col("id").alias(f"{end}_id"), F.col("degree").alias(f"{end}_degree")), f"{end}_id")
     from_s = F.col("s_degree") <= F.col("t_degree")
-    seeds = both.select("s_id", "t_id", "at", F.when(from_s, F.col("s_id")).otherwise(F.col("t_id")).alias("few"), F.when(from_s, F.col("t_id")).otherwise(F.col("s_id")).alias("many"))
+    seeds = both.select("at", from_s.alias("from_s"), F.when(from_s, F.col("s_id")).otherwise(F.col("t_id")).alias("few"), F.when(from_s, F.col("t_id")).otherwise(F.col("s_id")).alias("many"))
     few = links.select(F.col("id").alias("few"), "nbr", F.col("first").alias("few_first"), F.col("second").alias("few_second"))
     many = links.select(F.col("id").alias("many"), "nbr", F.col("first").alias("many_first"), F.col("second").alias("many_second"))
-    shared = seeds.join(few, "few").where("few_first < at").join(many, ["many", "nbr"]).where("many_first < at")
-    times = F.least(_links_before("few_first", "few_second"), _links_before("many_first", "many_second"))
-    shared = shared.groupBy("s_id", "t_id").agg(F.sum(times).alias("common"), F.count("*").alias("shared"))
+    # There is a row for each neighbour of each citation here, so it only holds what is still needed.
+    listed = seeds.join(few, "few").where("few_first < at").select("few", "many", "from_s", "at", "nbr", _links_before("few_first", "few_second").alias("few_times"))
+    shared = listed.join(many, ["many", "nbr"]).where("many_first < at")
+    times = F.least("few_times", _links_before("many_first", "many_second"))
+    shared = shared.groupBy("few", "many", "from_s").agg(F.sum(times).alias("common"), F.count("*").alias("shared"))
+    s_id, t_id = F.when(F.col("from_s"), F.col("few")).otherwise(F.col("many")), F.when(F.col("from_s"), F.col("many")).otherwise(F.col("few"))
+    shared = shared.select(s_id.alias("s_id"), t_id.alias("t_id"), "common", "shared")
 
     common = F.coalesce("common", F.lit(0))
     either = F.col("s_neighbors") + F.col("t_neighbors") - F.coalesce("shared", F.lit(0))
