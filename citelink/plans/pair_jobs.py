@@ -224,7 +224,7 @@ def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
 def _text_job(spark: SparkSession, folder: str, normalize: bool) -> DataFrame:
     ws = Workspace(spark, folder)
     rows = _with_node_attributes(ws).select("s_id", "t_id", "label")
-    sims = text.pair_text_similarity(rows.select(*KEYS), ws.weights, normalize=normalize, vectors=ws.vectors)
+    sims = text.pair_text_similarity(rows.select(*KEYS), normalize=normalize, counts=ws.counts, idf=ws.idf)
     return _join_back(rows, sims, ["text_similarity"])
 
 
