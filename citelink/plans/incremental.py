@@ -7,10 +7,10 @@ whose inputs changed are recomputed:
 
 * node features (years, authors, journals, usability) of pairs that are new or
   touch a paper with a new version;
-* shared-bucket term products of those pairs; text similarity of every pair is
-  then sum(tf_s * tf_t * idf^2) over its stored products, joined with the IDF
-  table (at most num_features rows, broadcast), because a new paper changes
-  the IDF of every bucket;
+* shared-bucket term products of those pairs, kept as one map per pair; text
+  similarity of every pair is then sum(tf_s * tf_t * idf^2) over its stored
+  products, because a new paper changes the IDF of every bucket. Neither the
+  products nor the token counts of a paper are shuffled bucket by bucket;
 * degrees and neighbour overlap of pairs touching a vertex of a new edge;
   adjacency counts are merged additively.
 
@@ -39,11 +39,6 @@ ADJACENCY = T.StructType([
     T.StructField("mult", T.IntegerType()),
     T.StructField("in_mult", T.IntegerType()),
 ])
-TERM_FREQUENCIES = T.StructType([
-    T.StructField("paper_id", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("tf", T.LongType()),
-])
 PAIR_BASE = T.StructType([
     T.StructField("s_id", T.LongType()),
     T.StructField("t_id", T.LongType()),
@@ -52,12 +47,6 @@ PAIR_BASE = T.StructType([
     T.StructField("is_self_citation", T.BooleanType()),
     T.StructField("is_same_journal", T.BooleanType()),
 ])
-PAIR_TERMS = T.StructType([
-    T.StructField("s_id", T.LongType()),
-    T.StructField("t_id", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("tf_product", T.LongType()),
-])
 PAIR_GRAPH = T.StructType([
     T.StructField("s_id", T.LongType()),
     T.StructField("t_id", T.LongType()),
@@ -70,13 +59,20 @@ PARTS = {
     "papers": schemas.PAPERS,
     "pairs": schemas.LABELED_PAIRS,
     "adjacency": ADJACENCY,
-    "tf": TERM_FREQUENCIES,
     "pair_base": PAIR_BASE,
-    "pair_terms": PAIR_TERMS,
     "pair_graph": PAIR_GRAPH,
 }
 
 
+def state_schemas(num_features: int) -> dict[str, T.StructType | str]:
+    """Schema of each stored table; buckets take as many bytes as their number needs."""
+    bucket = text.bucket_type(num_features)
+    return PARTS | {
+        "counts": f"paper_id long, vector map<{bucket}, int>",
+        "pair_terms": f"s_id long, t_id long, products map<{bucket}, long>",
+    }
+
+
 def merge_adjacency(previous: DataFrame, new_edges: DataFrame) -> DataFrame:
     """Add the adjacency counts of new edges to stored ones."""
     return previous.unionByName(graph.adjacency(new_edges)).groupBy("id", "nbr").agg(
@@ -91,12 +87,13 @@ def touching(pair_keys: DataFrame, ids: DataFrame) -> DataFrame:
     return by_s.unionByName(by_t).distinct()
 
 
-def shared_terms(pair_keys: DataFrame, tf: DataFrame) -> DataFrame:
-    """(s_id, t_id, bucket, tf_s * tf_t) over the buckets both papers hold."""
-    s_tf = tf.select(F.col("paper_id").alias("s_id"), "bucket", F.col("tf").alias("tf_s"))
-    t_tf = tf.select(F.col("paper_id").alias("t_id"), "bucket", F.col("tf").alias("tf_t"))
-    return pair_keys.join(s_tf, "s_id").join(t_tf, ["t_id", "bucket"]).select(
-        "s_id", "t_id", "bucket", (F.col("tf_s") * F.col("tf_t")).alias("tf_product")
+def shared_terms(pair_keys: DataFrame, counts: DataFrame) -> DataFrame:
+    """(s_id, t_id, products): for each bucket that both papers hold, tf_s * tf_t."""
+    s_counts = counts.select(F.col("paper_id").alias("s_id"), F.col("vector").alias("s_vector"))
+    t_counts = counts.select(F.col("paper_id").alias("t_id"), F.col("vector").alias("t_vector"))
+    products = F.map_zip_with("s_vector", "t_vector", lambda bucket, x, y: x.cast("long") * y)
+    return pair_keys.join(s_counts, "s_id").join(t_counts, "t_id").select(
+        "s_id", "t_id", F.map_filter(products, lambda bucket, product: product.isNotNull()).alias("products")
     )
 
 
@@ -115,8 +112,8 @@ class IncrementalTrainingFeatures:
     def _previous(self, run: int) -> dict:
         prev = self.table.latest(before=run)
         if prev is None:
-            return {name: self.spark.createDataFrame([], schema) for name, schema in PARTS.items()}
-        return {name: self.table.read(prev, name) for name in PARTS}
+            return {name: self.spark.createDataFrame([], schema) for name, schema in state_schemas(self.num_features).items()}
+        return {name: self.table.read(prev, name) for name in state_schemas(self.num_features)}
 
     def refresh(self, run: int, new_papers: DataFrame, new_pairs: DataFrame) -> DataFrame:
         """Merge one run of new rows and return the feature table after it."""
@@ -135,11 +132,11 @@ class IncrementalTrainingFeatures:
         changed = new_papers.select(F.col("paper_id").alias("id")).distinct()
         linked = graph.graph_vertices(new_edges)
         nodes = current.select("paper_id", "year", "authors", "journal", "abstract")
-        tf = write(
-            "tf",
-            prev["tf"]
+        counts = write(
+            "counts",
+            prev["counts"]
             .join(changed.select(F.col("id").alias("paper_id")), "paper_id", "left_anti")
-            .unionByName(text.term_frequencies(nodes.join(changed.select(F.col("id").alias("paper_id")), "paper_id", "left_semi"), self.num_features)),
+            .unionByName(text.text_counts(nodes.join(changed.select(F.col("id").alias("paper_id")), "paper_id", "left_semi"), self.num_features)),
         )
 
         keys = all_pairs.select(*KEYS).distinct()
@@ -153,7 +150,7 @@ class IncrementalTrainingFeatures:
 
         pair_terms = write(
             "pair_terms",
-            prev["pair_terms"].join(redo, KEYS, "left_anti").unionByName(shared_terms(base_new.select(*KEYS), tf)),
+            prev["pair_terms"].join(redo, KEYS, "left_anti").unionByName(shared_terms(base_new.select(*KEYS), counts)),
         )
 
         regraph = touching(pair_base.select(*KEYS), linked).unionByName(base_new.select(*KEYS)).distinct()
@@ -164,15 +161,13 @@ class IncrementalTrainingFeatures:
             prev["pair_graph"].join(regraph, KEYS, "left_anti").unionByName(graph_new.select(*PAIR_GRAPH.fieldNames())),
         )
 
-        idf = text.idf_table(tf, current).select("bucket", "idf")
-        dots = (
-            pair_terms.join(F.broadcast(idf), "bucket")
-            .groupBy(*KEYS)
-            .agg(F.sum(F.col("tf_product") * F.col("idf") * F.col("idf")).alias("dot"))
+        idf = text.idf_table(text.count_rows(counts), current)
+        dots = pair_terms.withColumn("squares", text.squared_idf(idf).scalar()).select(
+            *KEYS, text.scaled_sum(F.col("products"), F.col("squares")).alias("text_similarity")
         )
         per_pair = (
             pair_base.join(dots, KEYS, "left")
-            .withColumn("text_similarity", F.coalesce(F.col("dot"), F.lit(0.0)))
+            .withColumn("text_similarity", F.coalesce("text_similarity", F.lit(0.0)))
             .join(pair_graph, KEYS)
             .transform(in_degree_diff)
         )
