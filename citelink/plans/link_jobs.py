@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelink.operators import classify, graph, links, ranking
@@ -53,19 +53,14 @@ def predicted_missing_citations(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("s_id", "t_id", "via", F.coalesce("in_feed", F.lit(False)).alias("in_feed"), "probability")
 
 
-def _fold() -> Column:
-    """The fold of a pair; repeated and reversed pairs share one."""
-    return F.pmod(F.col("s_id") + F.col("t_id"), F.lit(FOLDS))
-
-
-def _fold_features(bench: ModelBench, fold: int) -> DataFrame:
-    """All training features, with graph features from the citations of the other folds only."""
+def _features_by_fold(bench: ModelBench) -> DataFrame:
+    """All training features, with graph features from the citations of the other folds for each fold."""
     ws, t = bench.ws, bench.ws.tables
 
     def build() -> DataFrame:
-        return links.with_graph_features(ws.training_features, ws.training_edges.where(_fold() != fold))
+        return links.graph_features_by_fold(ws.training_features, ws.training_adjacency, FOLDS)
 
-    return write_table(ws.spark, build, "fold_features", ws.key(t.papers, t.labeled_pairs, fold=fold, folds=FOLDS))
+    return write_table(ws.spark, build, "features_by_fold", ws.key(t.papers, t.labeled_pairs, folds=FOLDS))
 
 
 def cross_validated_penalty(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +71,12 @@ def cross_validated_penalty(spark: SparkSession, folder: str) -> DataFrame:
     model with the chosen penalty is fitted on all training features and saved.
     """
     bench = ModelBench(spark, folder)
+    by_fold = _features_by_fold(bench)
+    held_out_in = links.fold_of("s_id", "t_id", FOLDS)
     found = []
     for fold in range(FOLDS):
-        vectors = classify.ml_frame(pf.with_feature_vector(_fold_features(bench, fold)).withColumn("held_out", _fold() == fold)).persist()
+        features = pf.with_feature_vector(links.without_fold(by_fold, fold))
+        vectors = classify.ml_frame(features.withColumn("held_out", held_out_in == fold)).persist()
         try:
             held_out, train = vectors.where("held_out"), vectors.where("not held_out")
             count, labels = held_out.count(), train.select("label").distinct().count()

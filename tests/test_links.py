@@ -7,7 +7,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from citelink.operators import influence, links, ranking
+from citelink.operators import graph, influence, links, overlap, ranking
+from citelink.operators.features import in_degree_diff
 from citelink.plans import feature_jobs, link_jobs, model_jobs
 from citelink.plans.store import write_table
 from tests.conftest import data_dir
@@ -104,3 +105,18 @@ def test_penalties_are_compared_on_held_out_folds(spark):
     assert sum(r["held_out_rows"] for r in rows) == 4 * feature_jobs.training_features(spark, folder).count()
     means = {p: np.mean([r["f1"] for r in rows if r["penalty"] == p and r["f1"] is not None]) for p in link_jobs.PENALTIES}
     assert {r["penalty"] for r in rows if r["chosen"]} == {max(means, key=lambda p: (means[p], p))}
+
+
+def test_graph_features_of_all_folds_at_once(spark):
+    rng = random.Random(5)
+    edges = [(rng.randrange(40), rng.choice([7, rng.randrange(40)])) for _ in range(260)] + [(3, 3), (None, 4), (4, None)]
+    edges = spark.createDataFrame(edges + edges[:30], "s_id long, t_id long")
+    pairs = [(rng.randrange(44), rng.randrange(44), i) for i in range(300)]
+    features = spark.createDataFrame([(*p, 0, 0, 0, 0.0) for p in pairs + pairs[:9]], "s_id long, t_id long, row int, t_in_degree int, in_degree_diff int, common_neighbors int, jaccard double")
+    by_fold = links.graph_features_by_fold(features, graph.adjacency(edges), 5).persist()
+    for fold in range(5):
+        others = edges.where(links.fold_of("s_id", "t_id", 5) != fold)
+        expected = features.select("s_id", "t_id", "row").join(overlap.pair_overlap(features, others), ["s_id", "t_id"]).transform(in_degree_diff)
+        found = links.without_fold(by_fold, fold)
+        assert found.schema.simpleString() == features.schema.simpleString()
+        assert sorted(found.collect()) == sorted(expected.select(*features.columns).collect())
