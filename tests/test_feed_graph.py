@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -58,3 +59,16 @@ def test_features_use_earlier_citations_only(spark, write):
 def test_no_citations(spark, write):
     assert _features(spark, write, []) == {}
     assert related.related_papers(spark.createDataFrame([], "citing_id long, cited_id long"), lambda name, df: write(f"none_{name}", df)).isEmpty()
+
+
+def test_much_cited_papers_get_few_pairs_of_their_own(spark):
+    lists = {c: [100, 101, *range(c % 4, c % 4 + 3)] for c in range(50)} | {50: [100], 51: []}
+    sizes = {p: sum(p in papers for papers in lists.values()) for papers in lists.values() for p in papers}
+    listed = spark.createDataFrame([(c, p, sizes[p], p % 2) for c, papers in lists.items() for p in papers], "citing_id long, paper_id long, size long, in_long long")
+    found = related.pairs_in_lists(listed).collect()
+    order = {p: (size, p) for p, size in sizes.items()}
+    expected = [sorted(two, key=order.get) for papers in lists.values() for two in combinations(papers, 2)]
+    assert sorted((r["paper_id"], r["other_id"]) for r in found) == sorted(map(tuple, expected))
+    assert {r["other_id"] for r in found if r["paper_id"] in (100, 101)} == {100}
+    assert all((r["size"], r["other_size"]) == (sizes[r["paper_id"]], sizes[r["other_id"]]) for r in found)
+    assert all((r["in_long"], r["other_in_long"]) == (r["paper_id"] % 2, r["other_id"] % 2) for r in found)
