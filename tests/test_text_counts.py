@@ -41,3 +41,25 @@ def test_similarity_from_counts_equals_that_from_weights(spark, nodes):
         expected = {r[:2]: r[2] for r in text.pair_text_similarity(pairs, weights, normalize=normalize).collect()}
         assert len(found) == 49 and found.keys() == expected.keys()
         assert all(math.isclose(found[k], expected[k], rel_tol=1e-9, abs_tol=1e-12) for k in found)
+
+
+def test_similarity_visits_only_shared_buckets(spark, nodes):
+    counts = text.text_counts(nodes)
+    idf = text.idf_table(text.count_rows(counts), nodes)
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 6), (1, 3), (4, 5), (5, 1), (1, 99), (98, 99), (1, 2), (None, 1)], "s_id long, t_id long")
+    found = text.pair_text_similarity(pairs, counts=counts, idf=idf)
+    assert "map_zip_with" not in found._jdf.queryExecution().analyzed().toString()
+    vectors, weight = {r["paper_id"]: r["vector"] for r in counts.collect()}, {r["bucket"]: r["idf"] for r in idf.collect()}
+    expected = {}
+    for s, t in pairs.distinct().collect():
+        a, b = vectors.get(s, {}), vectors.get(t, {})
+        expected[s, t] = pytest.approx(sum(n * b[k] * weight[k] ** 2 for k, n in a.items() if k in b))
+    rows = found.collect()
+    assert len(rows) == 9 and {(r["s_id"], r["t_id"]): r["text_similarity"] for r in rows} == expected
+
+
+def test_tokens_are_cut_at_each_of_six_characters(spark):
+    texts = ["", " ", "\t\n", " a  B.", "a\tb\nc\u000bd\fe\rf \r\n", "\u039f\u03a3 x\u00a0y\u2003z", "a\u0085b"]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "paper_id int, abstract string").transform(text.abstract_tokens)
+    expected = [[""], [], [], ["", "a", "", "b."], ["a", "b", "c", "d", "e", "f"], ["\u03bf\u03c3", "x\u00a0y\u2003z"], ["a\u0085b"]]
+    assert [r["tokens"] for r in found.orderBy("paper_id").collect()] == expected
