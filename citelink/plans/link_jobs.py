@@ -46,7 +46,7 @@ def predicted_missing_citations(spark: SparkSession, folder: str) -> DataFrame:
     years = ws.nodes.select("paper_id", "year")
     found = links.second_step_pairs(ws.training_edges, years, write)
     found = write("unlisted", found.join(t.labeled_pairs.select("s_id", "t_id").distinct(), ["s_id", "t_id"], "left_anti"))
-    features = pf.pair_features(found.withColumn("label", F.lit(0.0)), ws.context, name="missing_citations")
+    features = pf.distinct_pair_features(found, ws.context, name="missing_citations").withColumn("label", F.lit(0.0))
     scores = classify.score_pairs(bench.model("logistic_regression"), classify.ml_frame(pf.with_feature_vector(features)))
     feed = graph.feed_edges(t.citations).distinct().withColumn("in_feed", F.lit(True))
     scored = found.join(scores.select("s_id", "t_id", "probability"), ["s_id", "t_id"]).join(feed, ["s_id", "t_id"], "left")
